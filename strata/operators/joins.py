@@ -102,3 +102,31 @@ def update_from(target: DataFrame, source: DataFrame, key: str, cols: Sequence[s
     for c in cols:
         out = out.withColumn(c, F.when(F.col("__m"), F.col(f"__s.__s_{c}")).otherwise(F.col(c)))
     return out.drop("__s", "__m")
+
+
+def join_entitlements(users: DataFrame, group_col: str, rules: DataFrame, items: DataFrame,
+                      item_key: str = "name", batch_rules: int = 10_000) -> DataFrame:
+    """Every user row joined with the items of every rule whose regular
+    expression occurs in its group text (case-sensitive, unanchored).
+
+    ``rules`` carries (rule_no, pattern, ``item_key``). The regex test runs
+    once per distinct group text, not per user row, so a group shared by a
+    third of the users costs one test. Rules are broadcast in hash-assigned
+    batches of about ``batch_rules`` / 2 (each batch a bounded nested-loop join against the
+    distinct groups); the matches come back to the users by an equi-join on
+    the group text. Output: the user columns, rule_no and the item columns,
+    one row per (user row, rule, item)."""
+    groups = users.select(F.col(group_col).alias("_group")).filter(F.col("_group").isNotNull()).distinct()
+    n_rules = rules.count()
+    # Hash-assigned batches, twice as many as needed, so that each batch
+    # stays near half of ``batch_rules`` and well inside it.
+    n_batches = max(1, 2 * -(-n_rules // batch_rules)) if n_rules > batch_rules else 1
+    keyed = rules.select("rule_no", "pattern", item_key).withColumn(
+        "_batch", F.pmod(F.xxhash64("rule_no", "pattern"), F.lit(n_batches)))
+    matches = None
+    for b in range(n_batches):
+        batch = keyed.filter(F.col("_batch") == b).drop("_batch")
+        hit = groups.join(F.broadcast(batch), F.regexp_like(F.col("_group"), F.col("pattern")))
+        matches = hit if matches is None else matches.unionByName(hit)
+    granted = matches.select("_group", "rule_no", item_key).join(items, item_key)
+    return users.join(granted, users[group_col] == granted["_group"]).drop("_group")
