@@ -130,3 +130,48 @@ def join_entitlements(users: DataFrame, group_col: str, rules: DataFrame, items:
         matches = hit if matches is None else matches.unionByName(hit)
     granted = matches.select("_group", "rule_no", item_key).join(items, item_key)
     return users.join(granted, users[group_col] == granted["_group"]).drop("_group")
+
+
+def resolve_references(df: DataFrame, id_col: str, refs_col: str, dim: DataFrame, dim_key: str,
+                       no_col: str = "ref_no") -> DataFrame:
+    """One row per (``id_col``, known reference): the array ``refs_col``
+    exploded, references absent from ``dim`` dropped, repeats kept at their
+    first position, and the rest numbered from 1 in array order. Carries
+    the matching ``dim`` columns (one ``dim`` row per key)."""
+    from pyspark.sql.window import Window
+
+    refs = df.select(id_col, F.posexplode(refs_col).alias("_pos", "_ref"))
+    known = refs.join(dim.select(F.col(dim_key).alias("_ref")).distinct(), "_ref")
+    first = known.groupBy(id_col, "_ref").agg(F.min("_pos").alias("_pos"))
+    numbered = first.withColumn(no_col, F.row_number().over(Window.partitionBy(id_col).orderBy("_pos")))
+    one = dim.dropDuplicates([dim_key])
+    return numbered.join(one, numbered["_ref"] == one[dim_key]).drop("_ref", "_pos")
+
+
+def remap_ids(df: DataFrame, col: str, crosswalk: DataFrame, src_owner: str, dst_owner: str,
+              src_key: str = "src", dst_key: str = "dst", out: str | None = None) -> DataFrame:
+    """``col`` moved to another owner: ``src_owner`` replaced by
+    ``dst_owner``, and the text after the first '/' translated through
+    ``crosswalk`` (src_key -> dst_key). ``out`` (default ``col``) is NULL
+    where the crosswalk has no entry; ``<out>_mapped`` says whether it had.
+    A crosswalk key listed twice keeps its smallest target."""
+    out = out or col
+    moved = F.replace(F.col(col), F.lit(src_owner), F.lit(dst_owner))
+    cut = F.instr(moved, "/")
+    keyed = df.withColumn("_moved", moved).withColumn(
+        "_suffix", F.when(cut > 0, F.expr("substring(_moved, instr(_moved, '/') + 1)")))
+    walk = crosswalk.groupBy(F.col(src_key).alias("_suffix")).agg(F.min(dst_key).alias("_dst"))
+    joined = keyed.join(walk, "_suffix", "left")
+    head = F.expr("substring(_moved, 1, instr(_moved, '/'))")
+    return (joined.withColumn(out, F.when(F.col("_dst").isNotNull(), F.concat(head, F.col("_dst"))))
+            .withColumn(f"{out}_mapped", F.col("_dst").isNotNull())
+            .drop("_moved", "_suffix", "_dst"))
+
+
+def sync_plan(source: DataFrame, target: DataFrame, key: str | Sequence[str], action: str = "action") -> DataFrame:
+    """Each source row labelled 'update' when its key exists in ``target``
+    and 'create' otherwise. Nothing is ever planned for deletion."""
+    keys = [key] if isinstance(key, str) else list(key)
+    present = target.select(*keys).distinct().withColumn("_present", F.lit(True))
+    return (source.join(present, keys, "left")
+            .withColumn(action, F.when(F.col("_present"), "update").otherwise("create")).drop("_present"))
