@@ -3,7 +3,7 @@ buffers, retrieval prompts and a stateful history stream.
 
 Messages are ``conversations`` rows; exact repeated rows are one message.
 Within a conversation they are ordered by turn, then role, then text (a
-NULL text counts as empty). Budgets walk back from the newest message; as
+NULL text counts as empty; a NULL turn or role sorts as the oldest). Budgets walk back from the newest message; as
 costs are never negative the running total only grows, so "keep while the
 total fits, stop at the first that does not" is a running-sum filter over a
 window partitioned by conversation.
@@ -133,7 +133,9 @@ HISTORY_STATE = T.StructType([
 
 
 def _order_key(turn, role, text):
-    return (turn is None, turn if turn is not None else 0, role is None, role or "", text or "")
+    """Message order: a NULL turn or role sorts as the oldest, as in the
+    batch jobs."""
+    return (turn is not None, turn if turn is not None else 0, role is not None, role or "", text or "")
 
 
 def _history_updates(cost: int, budget: int):
@@ -212,8 +214,9 @@ def session_history_stream(spark: SparkSession, base_dir: str, out_dir: str | No
 # Reference SQL (DuckDB) stating the same results, used by the tests.
 
 _MSG = "(SELECT DISTINCT conv_id, turn, role, text FROM conversations)"
-_ORD = "turn, role, coalesce(text, '')"
-_RORD = "turn DESC, role DESC, coalesce(text, '') DESC"
+# A NULL turn or role sorts as the oldest, in both directions.
+_ORD = "turn NULLS FIRST, role NULLS FIRST, coalesce(text, '')"
+_RORD = "turn DESC NULLS LAST, role DESC NULLS LAST, coalesce(text, '') DESC"
 
 ASSEMBLE_TRANSCRIPTS_SQL = f"""
 SELECT conv_id, count(*), string_agg(coalesce(role, '') || ': ' || coalesce(text, ''), chr(10) ORDER BY {_ORD})
@@ -236,18 +239,18 @@ SELECT conv_id, turn, role, CASE WHEN run <= 300 THEN 'buffer' ELSE 'summary' EN
 """
 
 RENDER_PROMPTS_SQL = f"""
-WITH m AS (SELECT *, coalesce(text, '') AS tk FROM {_MSG}),
-q AS (SELECT conv_id, arg_max(struct_pack(turn := turn, role := role, tk := tk, text := text),
-                              struct_pack(turn := turn, role := role, tk := tk)) AS q
-      FROM m WHERE role = 'user' GROUP BY conv_id),
-b AS (SELECT m.*, sum(10) OVER (PARTITION BY m.conv_id ORDER BY m.turn DESC, m.role DESC, m.tk DESC
+WITH m AS (SELECT *, coalesce(text, '') AS tk,
+                  row_number() OVER (PARTITION BY conv_id ORDER BY {_ORD}) AS ord FROM {_MSG}),
+q AS (SELECT conv_id, ord AS qord, text AS qtext
+      FROM (SELECT *, row_number() OVER (PARTITION BY conv_id ORDER BY ord DESC) AS rk
+            FROM m WHERE role = 'user') WHERE rk = 1),
+b AS (SELECT m.*, sum(10) OVER (PARTITION BY m.conv_id ORDER BY m.ord DESC
                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
-      FROM m JOIN q ON m.conv_id = q.conv_id
-      WHERE struct_pack(turn := m.turn, role := m.role, tk := m.tk) < struct_pack(turn := q.q.turn, role := q.q.role, tk := q.q.tk)),
-h AS (SELECT conv_id, string_agg('<conversation>' || tk || '</conversation>', '' ORDER BY turn, role, tk) AS body
+      FROM m JOIN q ON m.conv_id = q.conv_id WHERE m.ord < q.qord),
+h AS (SELECT conv_id, string_agg('<conversation>' || tk || '</conversation>', '' ORDER BY ord) AS body
       FROM b WHERE run <= 20 GROUP BY conv_id)
 SELECT q.conv_id, '<conversations>' || coalesce(h.body, '') || '</conversations>' || chr(10) || '<question>'
-       || coalesce(q.q.text, '') || '</question>'
+       || coalesce(q.qtext, '') || '</question>'
 FROM q LEFT JOIN h ON q.conv_id = h.conv_id
 """
 
