@@ -2,11 +2,8 @@
 states the same result, at two scales and on the odd tables (NULLs,
 repeated rows and repeated keys)."""
 
-import os
-
 import pytest
 
-from conftest import data_root
 from oracle import assert_same, duck
 from strata.plans import chat, cohort, events, records
 
@@ -56,6 +53,5 @@ ODD_CASES = SQL_CASES
 
 
 @pytest.mark.parametrize("name,fn,sql", ODD_CASES, ids=[c[0] for c in ODD_CASES])
-def test_matches_sql_on_odd_rows(spark, name, fn, sql):
-    odd = os.path.join(data_root(), "odd")
-    assert_same(fn(spark, odd), duck(odd), sql)
+def test_matches_sql_on_odd_rows(spark, odd_dir, name, fn, sql):
+    assert_same(fn(spark, odd_dir), duck(odd_dir), sql)
