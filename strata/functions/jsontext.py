@@ -75,9 +75,15 @@ def _parse_documents(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"valid": [p["valid"] for p in parsed], "records": [p["records"] for p in parsed]})
 
 
+# Marked nondeterministic only so that Catalyst does not copy the parse
+# into the filters pushed below it (the validity test and the explode's
+# not-empty test), which would parse every document three times.
+_parse_once = _parse_documents.asNondeterministic()
+
+
 def parse_json_document(text: Column | str) -> Column:
     """``struct<valid, records>`` for a column of whole JSON documents."""
-    return _parse_documents(F.col(text) if isinstance(text, str) else text)
+    return _parse_once(F.col(text) if isinstance(text, str) else text)
 
 
 def json_kind(text: Column) -> Column:
