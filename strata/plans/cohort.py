@@ -20,7 +20,7 @@ from strata.functions.columns import flag_late, flag_provided, sha256_hex, yes_n
 from strata.operators.aggregates import audit_counts, span_by_key
 from strata.operators.filters import OPEN_END, active_at, filter_by_params, is_open, params_frame
 from strata.operators.joins import calendar_bounds, current_org_name, latest_per_key
-from strata.session import scratch_path, use_utc
+from strata.session import cut_lineage, scratch_path, use_utc
 from strata.sources.tables import scan_table
 
 # Low socio-economic postcodes used by default: '6000'..'6099' and '0800'..'0899'.
@@ -320,9 +320,10 @@ def engagement_frame(rec: StudentRecords, p: CohortParams, run_ts: dt.datetime)
     """The 35-column engagement table, one row per cohort student.
 
     Cohort attributes come from one cohort row per student: the earliest
-    commencement, then the lowest enrolment id, then the code.
+    commencement, then the lowest enrolment id, then the code. The cohort
+    feeds five branches, so it is computed once into the checkpoint folder.
     """
-    cohort = commencing_cohort_frame(rec, p)
+    cohort = cut_lineage(commencing_cohort_frame(rec, p))
     first = cohort.groupBy("student_id").agg(F.min_by(
         F.struct("year", "period", "attendance", "owning_org", "course_commencement_date", "disability_flag"),
         F.struct(F.coalesce("course_commencement_date", F.lit(dt.date(9999, 12, 31))), "enrolment_id", "code"),
