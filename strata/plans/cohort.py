@@ -394,7 +394,8 @@ def refresh_engagement_stage(spark: SparkSession, base_dir: str, params: CohortP
                                 F.count_distinct("student_id").alias("students")).withColumn("stage", F.lit(label))
 
     before = counts("before").collect()
-    current = commencing_cohort_frame(rec, params).select("student_id").distinct()
+    # Used by both the insert and the delete, so computed once.
+    current = cut_lineage(commencing_cohort_frame(rec, params).select("student_id").distinct())
     table.insert_missing_keys(current, fill={"carried": False})
     table.delete_where_not_in(current)
     after = counts("after").collect()
