@@ -1,6 +1,6 @@
 """Toxic text by a support vector machine with a subsequence string kernel.
 
-The kernel counts the subsequences of three characters that two strings share
+The kernel counts the subsequences of four characters that two strings share
 and weighs each by how far it is stretched, so an insult is still recognised
 with characters inserted or letters spaced out. Landmarks, fragments that mark
 toxic texts, span the space the machine works in (Nyström's method). Because the
@@ -14,6 +14,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -24,22 +25,23 @@ from strata.llm.frames import id_remainder, labelled_sample, whole_text
 from strata.llm.quality import logistic_fit
 from strata.sources.tables import scan_table
 
-#: Weight lost per character that a subsequence is stretched by.
-DECAY = 0.5
+#: Characters in a subsequence, and what remains of its weight per character that it is stretched by.
+ORDER, DECAY = 4, 0.5
 #: The longest stretch of a subsequence, and the longest string looked at whole.
-STRETCH, WINDOW = 10, 24
+STRETCH, WINDOW = 9, 24
 #: Words of single characters in a row are also read as one word.
 SPACED_OUT = re.compile(r"(?<!\S)\S(?:\s\S){3,}(?!\S)")
 SENTENCE = re.compile(r"[^.!?\n]+[.!?\n]*")
 
 
 @lru_cache(maxsize=None)
-def triples(length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Positions and weights of all subsequences of three within a string of this length."""
-    found = [(i, j, k, DECAY ** (k - i - 2)) for i in range(length) for k in range(i + 2, min(length, i + STRETCH))
-             for j in range(i + 1, k)]
-    i, j, k, weight = zip(*found) if found else ((), (), (), ())
-    return np.array(i, int), np.array(j, int), np.array(k, int), np.array(weight, np.float32)
+def subsequences(length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions, one row per character, and weights of all subsequences within
+    a string of this length."""
+    found = [(first, *rest) for first in range(length)
+             for rest in combinations(range(first + 1, min(length, first + STRETCH)), ORDER - 1)]
+    at = np.array(found, int).reshape(-1, ORDER).T
+    return at, (DECAY ** (at[-1] - at[0] - (ORDER - 1))).astype(np.float32)
 
 
 def spans(text: str) -> list[str]:
@@ -57,32 +59,37 @@ class Alphabet:
     """Numbers for the characters of the landmarks; all others are 0."""
 
     def __init__(self, landmarks: list[str]):
-        self.letters = sorted(set("".join(landmarks)))
+        self.letters = sorted(set("".join(landmarks)) | {" "})
         self.size = len(self.letters) + 1
         self.translate = dict(zip(map(ord, self.letters), range(1, self.size)))
 
-    def codes(self, words: list[str]) -> np.ndarray:
-        """One row per word; all words have the same length."""
-        return np.array([[self.translate.get(ord(c), 0) for c in w] for w in words], np.int64).reshape(len(words), -1)
-
     def subsequences(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Numbers of the subsequences of equally long words, and their weights."""
-        i, j, k, weight = triples(len(words[0]))
-        c = self.codes(words)
-        return (c[:, i] * self.size + c[:, j]) * self.size + c[:, k], weight
-
-    def profile(self, word: str) -> np.ndarray:
-        """The kernel's feature vector of one word; characters outside the alphabet count nothing."""
-        ids, weight = self.subsequences([word])
-        i, j, k, _ = triples(len(word))
-        c = self.codes([word])[0]
-        known = (c[i] > 0) & (c[j] > 0) & (c[k] > 0)
-        return np.bincount(ids[0][known], weight[known], minlength=self.size ** 3).astype(np.float32)
-
-
-def add_up(alphabet: Alphabet, table: np.ndarray, words: list[str], at_once: int = 2000) -> np.ndarray:
-    """The weighted sum of the table's entries for the subsequences of each word."""
+        """Numbers of the subsequences of equally long words, and their weights.
+        A word is read with the space before it. Subsequences with a character
+        outside the alphabet are number 0."""
+        codes = np.array([[self.translate.get(ord(c), 0) for c in f" {w}"] for w in words], np.int64)
+        at, weight = subsequences(codes.shape[1])
+        numbers, known = np.zeros((len(words), len(weight)), np.int64), True
+        for one in at:
+            numbers = numbers * self.size + codes[:, one]
+            known = known & (codes[:, one] > 0)
+        return numbers * known, weight
+
+    def profile(self, fragment: str) -> np.ndarray:
+        """The kernel's feature vector of a landmark, scaled to length 1."""
+        numbers, weight = self.subsequences([fragment.removeprefix(" ")])
+        if not fragment.startswith(" "):
+            numbers = np.where(subsequences(len(fragment) + 1)[0][0] == 0, 0, numbers)
+        found = np.bincount(numbers[0], weight, minlength=self.size ** ORDER)
+        found[0] = 0
+        return (found / np.linalg.norm(found)).astype(np.float32)
+
+
+def add_up(alphabet: Alphabet, table: np.ndarray, words: list[str], at_once: int = 500) -> np.ndarray:
+    """The weighted sum of the table's entries for the subsequences of each word.
+    Only letters and digits count, so marks put between letters change nothing."""
     found = np.zeros((len(words), *table.shape[1:]), np.float32)
+    words = [w if w.isalnum() else "".join(filter(str.isalnum, w)) for w in words]
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     for length in np.unique(lengths):
         same = np.flatnonzero(lengths == length)
@@ -124,6 +131,7 @@ def choose_landmarks(toxic: list[set[str]], clean: set[str], most: int, widths:
     """Fragments of words that mark toxic texts and hardly occur in clean ones,
     each chosen for the texts that the ones before it leave unexplained."""
     def fragments(word: str) -> set[str]:
+        word = f" {word}"
         return {word[i:i + n] for n in widths for i in range(len(word) - n + 1)}
 
     holders: dict[str, set[int]] = {}
@@ -144,6 +152,12 @@ def choose_landmarks(toxic: list[set[str]], clean: set[str], most: int, widths:
     return chosen
 
 
+def insert(word: str, rng: np.random.Generator) -> str:
+    """The word with a random letter between two of its first characters."""
+    at = int(rng.integers(1, max(2, min(len(word), 5))))
+    return word[:at] + chr(int(rng.integers(ord("a"), ord("z") + 1))) + word[at:]
+
+
 def linear_svm(x: np.ndarray, y: np.ndarray, cost: float = 10.0, steps: int = 30) -> np.ndarray:
     """Weights and, last, the bias of a support vector machine with squared hinge loss, by Newton's method."""
     x = np.hstack([x, np.ones((len(x), 1))])
@@ -177,7 +191,6 @@ def train_toxicity_model(sample: list[tuple[str, int]], landmarks: int = 48, rou
         return None
     alphabet = Alphabet(chosen)
     profiles = np.stack([alphabet.profile(m) for m in chosen], axis=1)
-    profiles /= np.linalg.norm(profiles, axis=0)
     size, axes = np.linalg.eigh(profiles.T @ profiles)
     axes = axes[:, size > 1e-3] / np.sqrt(size[size > 1e-3])
     table = (profiles @ axes).astype(np.float32)
@@ -189,13 +202,15 @@ def train_toxicity_model(sample: list[tuple[str, int]], landmarks: int = 48, rou
     strength = add_up(alphabet, profiles.max(axis=1), words)
     used = [i for i, s in enumerate(inside) if len(s)]
     seen: dict[int, float] = {}
+    rng = np.random.default_rng(3)
     for _ in range(rounds):
         witnesses = {int(inside[i][strength[inside[i]].argmax()]) for i in used if truth[i] > 0}
         seen = {w: y for w, y in seen.items() if y < 0}
         seen |= {int(inside[i][strength[inside[i]].argmax()]): -1.0 for i in used if truth[i] < 0}
         at = [*seen, *(witnesses - seen.keys())]
-        y = np.array([*seen.values(), *[1.0] * (len(at) - len(seen))])
-        w = linear_svm(space[at].astype(float), y)
+        disguised = [insert(words[i], rng) for i in at[len(seen):]]
+        y = np.array([*seen.values(), *[1.0] * (len(at) - len(seen) + len(disguised))])
+        w = linear_svm(np.concatenate([space[at], add_up(alphabet, table, disguised)]).astype(float), y)
         strength = space @ w[:-1]
     weights = (table @ w[:-1]).astype(np.float32)
     top = np.array([strength[s].max() if len(s) else 0.0 for s in inside])
@@ -227,7 +242,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None, texts_at_once:
             .mapInArrow(score, "doc_id long, score double, span string"))
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, learn: Column | None = None, per_class: int = 3000,
+def learn_toxicity(docs: DataFrame, labels: DataFrame, learn: Column | None = None, per_class: int = 2000,
                    max_chars: int = 20_000) -> ToxicityModel | None:
     """Fit a model on at most ``per_class`` documents of each label, none longer
     than ``max_chars`` characters; ``learn`` restricts the labels used."""
