@@ -43,12 +43,16 @@ def pack(ids: np.ndarray, bits: int) -> bytes:
     """Ids at ``bits`` bits each, zero bits up to the end of the last byte."""
     if len(ids) and int(ids.max()) >> bits:
         raise ValueError(f"id {int(ids.max())} does not fit in {bits} bits")
+    if bits in (8, 16, 32):
+        return ids.astype(f">u{bits // 8}").tobytes()
     each = np.unpackbits(ids.astype(">u4").view(np.uint8)).reshape(-1, 32)
     return np.packbits(each[:, 32 - bits:]).tobytes()
 
 
 def unpack(data: bytes, bits: int, count: int) -> np.ndarray:
     """The first ``count`` ids of packed data."""
+    if bits in (8, 16, 32):
+        return np.frombuffer(data, f">u{bits // 8}", count).astype(np.uint32)
     each = np.zeros((count, 32), np.uint8)
     each[:, 32 - bits:] = np.unpackbits(np.frombuffer(data, np.uint8), count=count * bits).reshape(-1, bits)
     return np.packbits(each).view(">u4").astype(np.uint32)

@@ -10,20 +10,45 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Unicode white space, as the tokenizers' patterns understand ``\s``.
-SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: Units of byte-level tokenizers: white space up to a word's own space, then the word with it.
-BYTE_LEVEL_UNITS = f"[{SPACE}]+(?![^{SPACE}])| ?[^{SPACE}]+|[{SPACE}]"
+#: Units of byte-level tokenizers: a word with its own space, or white space up to that.
+BYTE_LEVEL_UNITS = r" ?\S+|\s+(?!\S)|\s"
 #: Units of tokenizers that drop white space.
-WORD_UNITS = f"[^{SPACE}]+"
+WORD_UNITS = r"\S+"
+#: Python counts these controls as white space, the tokenizers do not; texts with them are encoded whole.
+CONTROLS = re.compile("[\x1c-\x1f]")
+#: A mark after a letter is always encoded apart from the word.
+MARKS = frozenset(".,;:!?")
 #: Longer units are encoded but not remembered.
 LONGEST_KEPT = 40
 
 
+class Memory:
+    """Remembers the values of recently used keys: those of the current
+    generation and of the one before, each of at most ``size`` keys."""
+
+    def __init__(self, size: int):
+        self.size = size
+        self.young: dict = {}
+        self.old: dict = {}
+
+    def recall(self, key):
+        """The value of a key that is not in the current generation, or None."""
+        value = self.old.get(key)
+        if value is not None:
+            self.young[key] = value
+        return value
+
+    def keep(self, key, value) -> None:
+        if len(self.young) >= self.size:
+            self.old, self.young = self.young, {}
+        self.young[key] = value
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file in ``folder``, by default that of TOKENIZER_DIR."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
@@ -33,19 +58,18 @@ class UnitEncoder:
     """Encodes texts with a ``tokenizers`` file; special tokens' names in a
     text count as ordinary text, and none are added.
 
-    ``units`` is the pattern of the text's independent units. At most
-    ``remembered`` units are kept; beyond that the memory starts afresh.
+    ``units`` is the pattern of the text's independent units; the latest
+    ``remembered`` of them are kept, or up to twice as many.
     """
 
     _made: dict[tuple, UnitEncoder] = {}
 
-    def __init__(self, path: str, units: str, remembered: int = 400_000):
+    def __init__(self, path: str, units: str, remembered: int = 600_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.split = re.compile(units).findall
-        self.remembered = remembered
-        self.known: dict[str, bytes] = {}
+        self.memory = Memory(remembered)
 
     @classmethod
     def shared(cls, path: str, units: str) -> UnitEncoder:
@@ -54,16 +78,34 @@ class UnitEncoder:
             cls._made[path, units] = cls(path, units)
         return cls._made[path, units]
 
+    def library_ids(self, texts: list[str]) -> list[bytes]:
+        """The library's ids of each text, packed as 32-bit integers."""
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def learn(self, units: set[str]) -> dict[str, bytes]:
+        """Ids of units that the current generation does not hold. Of a word
+        with a mark after it, both are looked up or encoded on their own."""
+        recall, parts = self.memory.recall, {}
+        for unit in units:
+            if len(unit) > 1 and unit[-1] in MARKS and unit[-2].isalpha():
+                parts[unit] = unit[:-1], unit[-1]
+        wanted = (units - parts.keys()).union(*parts.values())
+        found = {u: self.memory.young.get(u) or recall(u) for u in wanted}
+        new = [u for u, ids in found.items() if ids is None]
+        found.update(zip(new, self.library_ids(new)))
+        found.update((unit, found[word] + found[mark]) for unit, (word, mark) in parts.items())
+        for unit in [*new, *parts]:
+            if len(unit) <= LONGEST_KEPT:
+                self.memory.keep(unit, found[unit])
+        return found
+
     def encode(self, text: str) -> np.ndarray:
-        """The ids of a text as little-endian unsigned 32-bit integers."""
-        units, known = self.split(text), self.known
-        found = list(map(known.get, units))
+        """The ids of a text as unsigned 32-bit integers."""
+        if CONTROLS.search(text):
+            return np.frombuffer(self.library_ids([text])[0], np.uint32)
+        units = self.split(text)
+        found = list(map(self.memory.young.get, units))
         if None in found:
-            new = list({u for u, ids in zip(units, found) if ids is None})
-            coded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            fresh = {u: np.array(e.ids, "<u4").tobytes() for u, e in zip(new, coded)}
-            found = [fresh[u] if ids is None else ids for u, ids in zip(units, found)]
-            if len(known) > self.remembered:
-                known.clear()
-            known.update((u, ids) for u, ids in fresh.items() if len(u) <= LONGEST_KEPT)
-        return np.frombuffer(b"".join(found), "<u4")
+            new = self.learn({u for u, ids in zip(units, found) if ids is None})
+            found = [new[u] if ids is None else ids for u, ids in zip(units, found)]
+        return np.frombuffer(b"".join(found), np.uint32)
