@@ -11,6 +11,8 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from itertools import compress
+from operator import not_
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -29,7 +31,7 @@ LONGEST_KEPT = 40
 
 class Memory:
     """Remembers the values of recently used keys: those of the current
-    generation and of the one before, each of at most ``size`` keys."""
+    generation and of the one before. A generation ends at ``size`` keys."""
 
     def __init__(self, size: int):
         self.size = size
@@ -43,10 +45,10 @@ class Memory:
             self.young[key] = value
         return value
 
-    def keep(self, key, value) -> None:
+    def keep(self, values: dict) -> None:
         if len(self.young) >= self.size:
             self.old, self.young = self.young, {}
-        self.young[key] = value
+        self.young.update(values)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -64,12 +66,17 @@ class UnitEncoder:
 
     _made: dict[tuple, UnitEncoder] = {}
 
-    def __init__(self, path: str, units: str, remembered: int = 600_000):
+    def __init__(self, path: str, units: str, remembered: int = 900_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.split = re.compile(units).findall
         self.memory = Memory(remembered)
+        self.model = self.tokenizer.model
+        normal = self.tokenizer.normalizer.normalize_str(" Aa") if self.tokenizer.normalizer else " Aa"
+        shown = self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)[0][0]
+        #: How the tokenizer shows its model a space, and whether it lowers capitals.
+        self.space, self.lowers = shown[:-2], shown[-2:] == "aa"
 
     @classmethod
     def shared(cls, path: str, units: str) -> UnitEncoder:
@@ -82,6 +89,15 @@ class UnitEncoder:
         """The library's ids of each text, packed as 32-bit integers."""
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def word_ids(self, unit: str) -> bytes | None:
+        """The ids of a unit of ASCII letters, straight from the tokenizer's
+        model, which spares most of the library's work; None for other units."""
+        word = unit.removeprefix(" ")
+        if not (word.isascii() and word.isalpha()):
+            return None
+        shown = word.lower() if self.lowers else word
+        return array("I", [t.id for t in self.model.tokenize(shown if word is unit else self.space + shown)]).tobytes()
+
     def learn(self, units: set[str]) -> dict[str, bytes]:
         """Ids of units that the current generation does not hold. Of a word
         with a mark after it, both are looked up or encoded on their own."""
@@ -92,11 +108,11 @@ class UnitEncoder:
         wanted = (units - parts.keys()).union(*parts.values())
         found = {u: self.memory.young.get(u) or recall(u) for u in wanted}
         new = [u for u, ids in found.items() if ids is None]
-        found.update(zip(new, self.library_ids(new)))
+        found.update((u, self.word_ids(u)) for u in new)
+        other = [u for u in new if found[u] is None]
+        found.update(zip(other, self.library_ids(other)))
         found.update((unit, found[word] + found[mark]) for unit, (word, mark) in parts.items())
-        for unit in [*new, *parts]:
-            if len(unit) <= LONGEST_KEPT:
-                self.memory.keep(unit, found[unit])
+        self.memory.keep({u: found[u] for u in [*new, *parts] if len(u) <= LONGEST_KEPT})
         return found
 
     def encode(self, text: str) -> np.ndarray:
@@ -106,6 +122,6 @@ class UnitEncoder:
         units = self.split(text)
         found = list(map(self.memory.young.get, units))
         if None in found:
-            new = self.learn({u for u, ids in zip(units, found) if ids is None})
-            found = [new[u] if ids is None else ids for u, ids in zip(units, found)]
+            new = self.learn(set(compress(units, map(not_, found))))
+            found = [ids or new[u] for u, ids in zip(units, found)]
         return np.frombuffer(b"".join(found), np.uint32)
