@@ -129,26 +129,34 @@ class ToxicityModel:
 
 def choose_landmarks(toxic: list[set[str]], clean: set[str], most: int, widths: range = range(4, 9)) -> list[str]:
     """Fragments of words that mark toxic texts and hardly occur in clean ones,
-    each chosen for the texts that the ones before it leave unexplained."""
-    def fragments(word: str) -> set[str]:
-        word = f" {word}"
-        return {word[i:i + n] for n in widths for i in range(len(word) - n + 1)}
-
-    holders: dict[str, set[int]] = {}
-    for number, words in enumerate(toxic):
-        for f in set().union(*map(fragments, words - clean)):
-            holders.setdefault(f, set()).add(number)
+    each chosen for the words that the ones before it leave unexplained. Longer
+    fragments are only counted if their parts are frequent."""
     least = max(2, len(toxic) // 400)
-    holders = {f: h for f, h in holders.items() if len(h) >= least}
-    in_clean = Counter(f for w in clean for f in fragments(w) if f in holders)
-    holders = {f: h for f, h in holders.items() if in_clean[f] * 20 <= len(h)}
+
+    def fragments(words: set[str], width: int, within: set[str] | None) -> set[str]:
+        found = {f[i:i + width] for w in words for f in (f" {w}",) for i in range(len(f) - width + 1)}
+        return found if within is None else {f for f in found if f[:-1] in within and f[1:] in within}
+
+    own = [words - clean for words in toxic]
+    marking, frequent = {}, None
+    for width in widths:
+        counts = Counter(f for words in own for f in fragments(words, width, frequent))
+        counts = {f: n for f, n in counts.items() if n >= least}
+        frequent, in_clean = set(counts), Counter()
+        for w in clean:
+            in_clean.update(f for f in fragments({w}, width, None) if f in counts)
+        marking |= {f: set() for f, n in counts.items() if in_clean[f] * 20 <= n}
+    for number, words in enumerate(own):
+        for w in words:
+            for width in widths:
+                for f in fragments({w}, width, None) & marking.keys():
+                    marking[f].add((number, w))
     chosen: list[str] = []
-    while holders and len(chosen) < most:
-        best = max(holders, key=lambda f: (len(holders[f]), len(f), f))
-        gained = holders[best]
+    while marking and len(chosen) < most:
+        best = max(marking, key=lambda f: (len(marking[f]), len(f), f))
+        gained = marking[best]
         chosen.append(best)
-        holders = {f: h - gained for f, h in holders.items()}
-        holders = {f: h for f, h in holders.items() if len(h) >= least}
+        marking = {f: left for f, h in marking.items() if len(left := h - gained) >= least}
     return chosen
 
 
@@ -182,11 +190,12 @@ def train_toxicity_model(sample: list[tuple[str, int]], landmarks: int = 48, rou
     """
     if {y for _, y in sample} != {0, 1}:
         return None
-    sentences = [[s for s in (set(spans(m[0])) for m in SENTENCE.finditer(text)) if s] for text, _ in sample]
-    texts = [set().union(*s) for s in sentences]
-    truth = np.array([1.0 if y else -1.0 for _, y in sample])
-    chosen = choose_landmarks([t for t, y in zip(texts, truth) if y > 0],
-                              set().union(*(t for t, y in zip(texts, truth) if y < 0)), landmarks)
+    place: dict[str, int] = {}
+    inside = [np.unique([place.setdefault(w, len(place)) for s in SENTENCE.finditer(text) for w in spans(s[0])]).astype(int)
+              for text, _ in sample]
+    words, truth = list(place), np.array([1.0 if y else -1.0 for _, y in sample])
+    clean = np.unique(np.concatenate([s for s, y in zip(inside, truth) if y < 0]))
+    chosen = choose_landmarks([{words[i] for i in s} for s, y in zip(inside, truth) if y > 0], {words[i] for i in clean}, landmarks)
     if not chosen:
         return None
     alphabet = Alphabet(chosen)
@@ -195,10 +204,7 @@ def train_toxicity_model(sample: list[tuple[str, int]], landmarks: int = 48, rou
     axes = axes[:, size > 1e-3] / np.sqrt(size[size > 1e-3])
     table = (profiles @ axes).astype(np.float32)
 
-    words = sorted(set().union(*texts))
-    place = {w: i for i, w in enumerate(words)}
     space = add_up(alphabet, table, words)
-    inside = [np.array([place[w] for s in doc for w in s], int) for doc in sentences]
     strength = add_up(alphabet, profiles.max(axis=1), words)
     used = [i for i, s in enumerate(inside) if len(s)]
     seen: dict[int, float] = {}
