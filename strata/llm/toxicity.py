@@ -55,6 +55,11 @@ def spans(text: str) -> list[str]:
     return [w[i:i + WINDOW] for w in words for i in range(0, max(1, len(w) - WINDOW // 2), WINDOW // 2)]
 
 
+def letters(word: str) -> str:
+    """A word without the marks in it."""
+    return word if word.isalnum() else "".join(filter(str.isalnum, word))
+
+
 class Alphabet:
     """Numbers for the characters of the landmarks; all others are 0."""
 
@@ -65,9 +70,9 @@ class Alphabet:
 
     def subsequences(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of the subsequences of equally long words, and their weights.
-        A word is read with the space before it. Subsequences with a character
+        A word is read with a space on either side. Subsequences with a character
         outside the alphabet are number 0."""
-        codes = np.array([[self.translate.get(ord(c), 0) for c in f" {w}"] for w in words], np.int64)
+        codes = np.array([[self.translate.get(ord(c), 0) for c in f" {w} "] for w in words], np.int64)
         at, weight = subsequences(codes.shape[1])
         numbers, known = np.zeros((len(words), len(weight)), np.int64), True
         for one in at:
@@ -77,9 +82,11 @@ class Alphabet:
 
     def profile(self, fragment: str) -> np.ndarray:
         """The kernel's feature vector of a landmark, scaled to length 1."""
-        numbers, weight = self.subsequences([fragment.removeprefix(" ")])
-        if not fragment.startswith(" "):
-            numbers = np.where(subsequences(len(fragment) + 1)[0][0] == 0, 0, numbers)
+        inner = fragment.strip()
+        numbers, weight = self.subsequences([inner])
+        at, _ = subsequences(len(inner) + 2)
+        outside = (at[0] == 0) & (fragment[0] != " ") | (at[-1] == len(inner) + 1) & (fragment[-1] != " ")
+        numbers = np.where(outside, 0, numbers)
         found = np.bincount(numbers[0], weight, minlength=self.size ** ORDER)
         found[0] = 0
         return (found / np.linalg.norm(found)).astype(np.float32)
@@ -89,7 +96,7 @@ def add_up(alphabet: Alphabet, table: np.ndarray, words: list[str], at_once: int
     """The weighted sum of the table's entries for the subsequences of each word.
     Only letters and digits count, so marks put between letters change nothing."""
     found = np.zeros((len(words), *table.shape[1:]), np.float32)
-    words = [w if w.isalnum() else "".join(filter(str.isalnum, w)) for w in words]
+    words = list(map(letters, words))
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     for length in np.unique(lengths):
         same = np.flatnonzero(lengths == length)
@@ -127,17 +134,22 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.slope * strength + self.offset, -30, 30)))
 
 
-def choose_landmarks(toxic: list[set[str]], clean: set[str], most: int, widths: range = range(4, 9)) -> list[str]:
+def choose_landmarks(toxic: list[set[str]], clean: set[str], most: int, widths: range = range(4, 10)) -> list[str]:
     """Fragments of words that mark toxic texts and hardly occur in clean ones,
     each chosen for the words that the ones before it leave unexplained. Longer
     fragments are only counted if their parts are frequent."""
-    least = max(2, len(toxic) // 400)
+    least = max(2, len(toxic) // 100)
 
     def fragments(words: set[str], width: int, within: set[str] | None) -> set[str]:
-        found = {f[i:i + width] for w in words for f in (f" {w}",) for i in range(len(f) - width + 1)}
+        found = {f[i:i + width] for w in words for f in (f" {w} ",) for i in range(len(f) - width + 1)}
         return found if within is None else {f for f in found if f[:-1] in within and f[1:] in within}
 
-    own = [words - clean for words in toxic]
+    own, seen = [], set()
+    for words in toxic:
+        words = words - clean
+        if len(words) < 10 or 2 * len(words & seen) <= len(words):  # else a copy of an earlier text
+            own.append(words)
+        seen |= words
     marking, frequent = {}, None
     for width in widths:
         counts = Counter(f for words in own for f in fragments(words, width, frequent))
@@ -153,7 +165,7 @@ def choose_landmarks(toxic: list[set[str]], clean: set[str], most: int, widths:
                     marking[f].add((number, w))
     chosen: list[str] = []
     while marking and len(chosen) < most:
-        best = max(marking, key=lambda f: (len(marking[f]), len(f), f))
+        best = max(marking, key=lambda f: (len(marking[f]) * len(f), f))
         gained = marking[best]
         chosen.append(best)
         marking = {f: left for f, h in marking.items() if len(left := h - gained) >= least}
@@ -166,21 +178,22 @@ def insert(word: str, rng: np.random.Generator) -> str:
     return word[:at] + chr(int(rng.integers(ord("a"), ord("z") + 1))) + word[at:]
 
 
-def linear_svm(x: np.ndarray, y: np.ndarray, cost: float = 10.0, steps: int = 30) -> np.ndarray:
-    """Weights and, last, the bias of a support vector machine with squared hinge loss, by Newton's method."""
+def linear_svm(x: np.ndarray, y: np.ndarray, cost: float = 100.0, steps: int = 50) -> np.ndarray:
+    """Weights and, last, the bias of a support vector machine with squared
+    hinge loss, by Newton's method."""
     x = np.hstack([x, np.ones((len(x), 1))])
-    w, keep = np.zeros(x.shape[1]), np.eye(x.shape[1])
+    w = np.zeros(x.shape[1])
     for _ in range(steps):
         inside = y * (x @ w) < 1
         a = x[inside]
-        new = np.linalg.solve(keep + 2 * cost * a.T @ a, 2 * cost * a.T @ y[inside])
+        new = np.linalg.solve(np.eye(len(w)) + 2 * cost * a.T @ a, 2 * cost * a.T @ y[inside])
         if np.allclose(new, w, atol=1e-6):
             break
         w = new
     return w
 
 
-def train_toxicity_model(sample: list[tuple[str, int]], landmarks: int = 48, rounds: int = 4) -> ToxicityModel | None:
+def train_toxicity_model(sample: list[tuple[str, int]], landmarks: int = 32, rounds: int = 4) -> ToxicityModel | None:
     """Fit to (text, 0 or 1) pairs.
 
     Every sentence of a text carries the text's label. Of each text the sentence
@@ -191,7 +204,7 @@ def train_toxicity_model(sample: list[tuple[str, int]], landmarks: int = 48, rou
     if {y for _, y in sample} != {0, 1}:
         return None
     place: dict[str, int] = {}
-    inside = [np.unique([place.setdefault(w, len(place)) for s in SENTENCE.finditer(text) for w in spans(s[0])]).astype(int)
+    inside = [np.unique([place.setdefault(letters(w), len(place)) for s in SENTENCE.finditer(text) for w in spans(s[0])]).astype(int)
               for text, _ in sample]
     words, truth = list(place), np.array([1.0 if y else -1.0 for _, y in sample])
     clean = np.unique(np.concatenate([s for s, y in zip(inside, truth) if y < 0]))
@@ -206,21 +219,19 @@ def train_toxicity_model(sample: list[tuple[str, int]], landmarks: int = 48, rou
 
     space = add_up(alphabet, table, words)
     strength = add_up(alphabet, profiles.max(axis=1), words)
-    used = [i for i, s in enumerate(inside) if len(s)]
-    seen: dict[int, float] = {}
+    toxic = np.setdiff1d([i for i, w in enumerate(words) if any(m in f" {w} " for m in chosen)], clean)
     rng = np.random.default_rng(3)
+    spoken = np.concatenate([space[toxic], add_up(alphabet, table, [insert(words[i], rng) for i in toxic])])
+    seen: set[int] = set()
     for _ in range(rounds):
-        witnesses = {int(inside[i][strength[inside[i]].argmax()]) for i in used if truth[i] > 0}
-        seen = {w: y for w, y in seen.items() if y < 0}
-        seen |= {int(inside[i][strength[inside[i]].argmax()]): -1.0 for i in used if truth[i] < 0}
-        at = [*seen, *(witnesses - seen.keys())]
-        disguised = [insert(words[i], rng) for i in at[len(seen):]]
-        y = np.array([*seen.values(), *[1.0] * (len(at) - len(seen) + len(disguised))])
-        w = linear_svm(np.concatenate([space[at], add_up(alphabet, table, disguised)]).astype(float), y)
+        seen |= {int(s[strength[s].argmax()]) for s, y in zip(inside, truth) if y < 0 and len(s)}
+        x = np.concatenate([spoken, space[sorted(seen)]]).astype(float)
+        w = linear_svm(x, np.repeat([1.0, -1.0], [len(spoken), len(seen)]))
         strength = space @ w[:-1]
     weights = (table @ w[:-1]).astype(np.float32)
     top = np.array([strength[s].max() if len(s) else 0.0 for s in inside])
-    slope, offset = logistic_fit(top, (truth > 0).astype(float))
+    alone = strength[toxic]  # a text may hold any toxic span as its only one
+    slope, offset = logistic_fit(np.concatenate([top, alone]), np.concatenate([truth > 0, np.ones(len(alone))]).astype(float))
     return ToxicityModel(alphabet, weights, slope, offset)
 
 
