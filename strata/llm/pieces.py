@@ -11,6 +11,8 @@ number, so none is tried twice.
 from __future__ import annotations
 
 import re
+from itertools import compress
+from operator import not_
 
 import ahocorasick
 import numpy as np
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.frames import whole_text
-from strata.llm.tokens import LONGEST_KEPT, tokenizer_file
+from strata.llm.tokens import LONGEST_KEPT, Memory, tokenizer_file
 from strata.sources.tables import scan_table
 
 #: The mark that SentencePiece writes for a space.
@@ -31,13 +33,13 @@ class PieceEncoder:
     """Encodes and decodes with a merge-type (BPE) SentencePiece model.
 
     Characters outside the vocabulary become byte pieces. Models with
-    user-defined pieces are not supported. At most ``remembered`` words and pairs
-    of pieces are kept; beyond that the memory starts afresh.
+    user-defined pieces are not supported. The latest ``remembered`` words, or up
+    to twice as many, are kept, and as many pairs of pieces.
     """
 
     _made: dict[str, PieceEncoder] = {}
 
-    def __init__(self, path: str, remembered: int = 400_000):
+    def __init__(self, path: str, remembered: int = 700_000):
         self.model = m = sentencepiece.SentencePieceProcessor(model_file=path)
         self.remembered = remembered
         self.ids, self.scores, self.bytes = {}, {}, {}
@@ -53,7 +55,7 @@ class PieceEncoder:
         self.search.make_automaton()
         apart = not any(SPACE_MARK in p.lstrip(SPACE_MARK) for p in self.ids)
         self.words = re.compile(f"{SPACE_MARK}*[^{SPACE_MARK}]+|{SPACE_MARK}+" if apart else r"(?s:.+)").findall
-        self.known: dict[str, bytes] = {}
+        self.memory = Memory(remembered)
         self.apart: dict[tuple[str, str], bool] = {}
 
     @classmethod
@@ -117,18 +119,14 @@ class PieceEncoder:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a whole text, normalised by the model's own rules."""
-        words, known = self.words(self.model.normalize(text)), self.known
-        found = list(map(known.get, words))
+        words, memory = self.words(self.model.normalize(text)), self.memory
+        found = list(map(memory.young.get, words))
         if None in found:
-            if len(known) > self.remembered:
-                known.clear()
-            fresh: dict[str, bytes] = {}
-            for i, word in enumerate(words):
-                if found[i] is None:
-                    if word not in fresh:
-                        fresh[word] = np.array([n for p in self.pieces(word) for n in self.piece_ids(p)], "<i4").tobytes()
-                    found[i] = fresh[word]
-            known.update((w, ids) for w, ids in fresh.items() if len(w) <= LONGEST_KEPT)
+            new = {}
+            for word in set(compress(words, map(not_, found))):
+                new[word] = memory.recall(word) or np.array([n for p in self.pieces(word) for n in self.piece_ids(p)], "<i4").tobytes()
+            found = [ids or new[word] for word, ids in zip(words, found)]
+            memory.keep({w: ids for w, ids in new.items() if len(w) <= LONGEST_KEPT})
         return np.frombuffer(b"".join(found), "<i4")
 
     def decode(self, ids: np.ndarray) -> str:
