@@ -9,35 +9,14 @@ would be offered which agent), not for granting access.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.functions.tokens import token_claim_text
 from strata.operators.joins import join_entitlements
+from strata.sources.tables import scan_table
 
 GROUP_CLAIM = "custom:groups"
 
-# Entitlement rules: rule number, group pattern (a regular expression that
-# may occur anywhere in the group text, case-sensitive) and the agent name.
-RULES = [
-    (1, "PRIV-AIDA-(dev|test|prod)-Health_Science-(admin|users)", "HEALTH-SCIENCE"),
-    (2, "PRIV-AIDA-(dev|test|prod)-LITEC-(admin|users)", "LITEC"),
-]
-
-# The agents the rules grant: id, name and description.
-AGENTS = [
-    ("0fa3e68a-e8ba-413b-9371-e505ea211b45", "HEALTH-SCIENCE",
-     "Supports health sciences students with course information and clinical placements."),
-    ("2a6806e2-0b06-448b-bf6c-e284c5c0f0eb", "LITEC",
-     "Supports learning and teaching excellence through educational resources and guidance."),
-]
-
-
-def rules_frame(spark: SparkSession, rules=RULES) -> DataFrame:
-    return spark.createDataFrame(rules, "rule_no int, pattern string, agent_name string")
-
-
-def agents_frame(spark: SparkSession, agents=AGENTS) -> DataFrame:
-    return spark.createDataFrame(agents, "agent_id string, agent_name string, description string")
-
 
 def user_groups(signins: DataFrame, token_col: str = "token", claim: str = GROUP_CLAIM) -> DataFrame:
     """The sign-in rows with their group text (empty when absent)."""
@@ -47,8 +26,16 @@ def user_groups(signins: DataFrame, token_col: str = "token", claim: str = GROUP
 def user_agent_entitlements_df(signins: DataFrame, rules: DataFrame, agents: DataFrame,
                                token_col: str = "token", claim: str = GROUP_CLAIM) -> DataFrame:
     """One row per sign-in and granted agent: signin_id, user_id,
-    user_groups, rule_no, agent_id, agent_name. ``signins`` carries
+    user_groups, rule_no, agent_name. ``signins`` carries
     signin_id, user_id and the token."""
     users = user_groups(signins.select("signin_id", "user_id", token_col), token_col, claim).drop(token_col)
     granted = join_entitlements(users, "user_groups", rules, agents, item_key="agent_name")
-    return granted.select("signin_id", "user_id", "user_groups", "rule_no", "agent_id", "agent_name")
+    return granted.select("signin_id", "user_id", "user_groups", "rule_no", "agent_name")
+
+
+def user_agent_entitlements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The agents that the stored rules grant to each logged sign-in."""
+    rules = scan_table(spark, tables_dir, "agent_rule").select(F.col("rule_id").alias("rule_no"), "pattern",
+                                                               F.col("agent").alias("agent_name"))
+    return user_agent_entitlements_df(scan_table(spark, tables_dir, "signin_log"), rules,
+                                      rules.select("agent_name").distinct())
