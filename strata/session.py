@@ -31,6 +31,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
         if root:
             sc.setCheckpointDir(root)
+        elif not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         else:
             root = tempfile.mkdtemp(prefix="strata-")
             sc.setCheckpointDir(root)
