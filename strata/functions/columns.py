@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,19 +14,6 @@ def yes_no(cond: Column, yes: str = "Yes", no: str = "No") -> Column:
     return F.when(F.coalesce(cond, F.lit(False)), F.lit(yes)).otherwise(F.lit(no))
 
 
-def recode(col: str | Column, groups: Mapping[str, Sequence[str]], default: str | None = None,
-           keep_unlisted: bool = False) -> Column:
-    """Map sets of codes to labels. NULL takes the default; with
-    ``keep_unlisted`` values in no group pass through unchanged."""
-    c = F.col(col) if isinstance(col, str) else col
-    expr = None
-    for label, codes in groups.items():
-        expr = (F.when(c.isin(list(codes)), F.lit(label)) if expr is None
-                else expr.when(c.isin(list(codes)), F.lit(label)))
-    fallback = c if keep_unlisted else F.lit(default)
-    return expr.otherwise(fallback) if expr is not None else fallback
-
-
 def flag_provided(col: str | Column, longer_than: int = 1) -> Column:
     """A value counts as supplied when longer than ``longer_than`` characters;
     NULL is not supplied."""
@@ -66,8 +53,3 @@ def pseudonymize(df: DataFrame, cols: Mapping[str, str], salt: str = "") -> Data
     """Replace each source column by the digest named in ``cols`` (source to
     output name)."""
     return df.select(*[sha256_hex(src, salt).alias(dst) for src, dst in cols.items()])
-
-
-def epoch_seconds(ts: str | Column) -> Column:
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return F.unix_micros(c) / F.lit(1_000_000)

@@ -37,16 +37,6 @@ def span_by_key(df: DataFrame, key: str | Sequence[str], start: str, end: str,
     return df.groupBy(*keys).agg(F.min(start).alias(start_name), F.max(end).alias(end_name))
 
 
-def milestone_dates(history: DataFrame, key: str, status: str, ts: str,
-                    codes: Mapping[str, str], how: str = "min") -> DataFrame:
-    """First (or last) date each key reached each status, in one pass:
-    ``codes`` maps an output column to a status code."""
-    fn = F.min if how == "min" else F.max
-    return history.groupBy(key).agg(
-        *[fn(F.when(F.col(status) == code, F.col(ts))).alias(name) for name, code in codes.items()]
-    )
-
-
 def metric_rollup(df: DataFrame, ts: str, dims: Sequence[str], value: str, period: str = "5 minutes") -> DataFrame:
     """Count, sum, average and maximum per dimension and epoch-aligned bucket."""
     return (df.groupBy(F.window(ts, period).alias("w"), *dims)

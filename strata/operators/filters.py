@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -93,7 +93,3 @@ def filter_contains(df: DataFrame, col: str, include: str, exclude: str | None =
     if exclude is not None:
         cond = cond & ~F.col(col).contains(exclude)
     return df.filter(F.coalesce(cond, F.lit(False)))
-
-
-def filter_in(df: DataFrame, col: str, values: Iterable) -> DataFrame:
-    return df.filter(F.col(col).isin(list(values)))

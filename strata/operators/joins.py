@@ -15,11 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key (partial aggregation removes repeats before the shuffle)."""
-    return df.select(*keys).distinct()
-
-
 def calendar_bounds(calendar: DataFrame, keys: Sequence[str] = ("year", "location", "period"),
                     start_kind: str = "SS", end_kind: str = "RP") -> DataFrame:
     """One row per period having both a start ('SS') and a whole-period ('RP')
@@ -33,48 +28,12 @@ def calendar_bounds(calendar: DataFrame, keys: Sequence[str] = ("year", "locatio
     return ss.join(rp, keys, "inner")
 
 
-def attach_period_bounds(df: DataFrame, calendar: DataFrame,
-                         keys: Sequence[str] = ("year", "location", "period")) -> DataFrame:
-    """Inner-join each row to its teaching period's start and end dates.
-
-    The calendar has one row per (year, location, period, kind): its size is
-    set by the academic calendar, not by the data, so it is broadcast.
-    """
-    return df.join(F.broadcast(calendar_bounds(calendar, keys)), list(keys), "inner")
-
-
 def current_org_name(name: Column, expiry: Column, sentinel) -> Column:
     """An organisation keeps its code when expired but its name is only shown
     while its expiry date is the open-ended sentinel."""
     return F.when(expiry == F.lit(sentinel), name)
 
 
-def exclude_prior(df: DataFrame, history: DataFrame, on: Column) -> DataFrame:
-    """Correlated NOT EXISTS with an inequality: rows of ``df`` with no row of
-    ``history`` satisfying ``on`` (an equi-join condition plus a residual)."""
-    return df.join(history, on=on, how="left_anti")
-
-
-def flag_exists(df: DataFrame, other: DataFrame, key: str | Sequence[str], name: str,
-                yes: str = "Yes", no: str = "No") -> DataFrame:
-    """Flag keys of ``df`` present in ``other`` without multiplying rows: the
-    other side is reduced to distinct keys first (map-side partial
-    aggregation), then left-joined."""
-    keys = [key] if isinstance(key, str) else list(key)
-    present = other.select(*keys).distinct().withColumn("__hit", F.lit(True))
-    return (df.join(present, keys, "left")
-            .withColumn(name, F.when(F.col("__hit"), F.lit(yes)).otherwise(F.lit(no)))
-            .drop("__hit"))
-
-
-def not_in(df: DataFrame, other: DataFrame, key: str, other_key: str | None = None) -> DataFrame:
-    """Rows whose key is absent from ``other``. NULL keys on either side never
-    match (the anti-join form, not SQL's null-aware NOT IN)."""
-    ok = other_key or key
-    right = other.select(F.col(ok).alias("__k")).filter(F.col("__k").isNotNull()).distinct()
-    return df.join(right, F.col(key) == F.col("__k"), "left_anti")
-
-
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """The row with the greatest ``order`` per key, all columns kept.
 
@@ -90,20 +49,6 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Col
     return agg.select(*keys, *[F.col(f"__row.{c}").alias(c) for c in cols])
 
 
-def update_from(target: DataFrame, source: DataFrame, key: str, cols: Sequence[str],
-                order: Sequence[str | Column]) -> DataFrame:
-    """UPDATE ... FROM: matched target rows take the source values (NULLs
-    included) of the first source row by ``order``; unmatched rows keep theirs."""
-    order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    pick = source.groupBy(key).agg(
-        F.min_by(F.struct(*[F.col(c).alias(f"__s_{c}") for c in cols]), F.struct(*order_cols)).alias("__s")
-    ).withColumn("__m", F.lit(True))
-    out = target.join(pick, key, "left")
-    for c in cols:
-        out = out.withColumn(c, F.when(F.col("__m"), F.col(f"__s.__s_{c}")).otherwise(F.col(c)))
-    return out.drop("__s", "__m")
-
-
 def join_entitlements(users: DataFrame, group_col: str, rules: DataFrame, items: DataFrame,
                       item_key: str = "name", batch_rules: int = 10_000) -> DataFrame:
     """Every user row joined with the items of every rule whose regular

@@ -25,8 +25,9 @@ def round_half_even_fraction(n: int, num: int, den: int) -> int:
 
 
 def hash_order_key(key: Column, salt: str = "0:") -> Column:
-    """Lower-case hex MD5 of ``salt`` + key, the split's ordering key."""
-    return F.md5(F.concat(F.lit(salt), key))
+    """Lower-case hex MD5 of ``salt`` + key, the split's ordering key. A NULL
+    key counts as empty."""
+    return F.md5(F.concat(F.lit(salt), F.coalesce(key, F.lit(""))))
 
 
 def exact_head_split(df: DataFrame, key: str, num: int = 4, den: int = 5,

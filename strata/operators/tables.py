@@ -40,12 +40,6 @@ def insert_missing(target: DataFrame, source: DataFrame, key: str,
     return target.unionByName(new_keys.select(*cols))
 
 
-def delete_stale(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
-    """Keep only target rows whose key still occurs (non-NULL) in ``source``."""
-    live = source.select(key).filter(F.col(key).isNotNull()).distinct()
-    return target.join(live, key, "left_semi")
-
-
 def bucket_of(key: str | Sequence[str], buckets: int) -> Column:
     keys = [key] if isinstance(key, str) else list(key)
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")

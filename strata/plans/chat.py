@@ -22,7 +22,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.window import Window
 
 from strata.session import scratch_path
-from strata.sources.tables import scan_table
+from strata.sources.tables import scan_table, stream_table
 
 MESSAGE_COST = 10
 TOKEN_BUDGET = 20
@@ -79,8 +79,7 @@ def trim_chat_history(spark: SparkSession, base_dir: str, cost: int = MESSAGE_CO
 
 
 def word_count(text: Column) -> Column:
-    words = F.split(F.trim(F.coalesce(text, F.lit(""))), r"\s+")
-    return F.when(F.trim(F.coalesce(text, F.lit(""))) == "", F.lit(0)).otherwise(F.size(words))
+    return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0))
 
 
 def summary_buffer_split(spark: SparkSession, base_dir: str, limit: int = WORD_LIMIT) -> DataFrame:
@@ -202,13 +201,10 @@ def latest_history(versions: DataFrame) -> DataFrame:
 
 
 def session_history_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                           files_per_batch: int = 1) -> DataFrame:
+                           files_per_batch: int | None = None) -> DataFrame:
     """Stream the conversation table through the stateful history keeper."""
     out_dir = out_dir or scratch_path(spark, "chat-history")
-    schema = scan_table(spark, base_dir, "conversations").schema
-    stream = (spark.readStream.schema(schema).option("pathGlobFilter", "conversations*.parquet")
-              .option("maxFilesPerTrigger", files_per_batch).parquet(base_dir))
-    return stream_history(spark, stream, out_dir)
+    return stream_history(spark, stream_table(spark, base_dir, "conversations", files_per_batch), out_dir)
 
 
 # Reference SQL (DuckDB) stating the same results, used by the tests.
@@ -231,8 +227,7 @@ FROM r WHERE run <= 20
 """
 
 SUMMARY_BUFFER_SPLIT_SQL = f"""
-WITH w AS (SELECT *, CASE WHEN trim(coalesce(text, '')) = '' THEN 0
-                          ELSE len(regexp_split_to_array(trim(text), '\\s+')) END AS words FROM {_MSG}),
+WITH w AS (SELECT *, len(regexp_extract_all(coalesce(text, ''), '\\S+')) AS words FROM {_MSG}),
 r AS (SELECT *, sum(words) OVER (PARTITION BY conv_id ORDER BY {_RORD}
                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run FROM w)
 SELECT conv_id, turn, role, CASE WHEN run <= 300 THEN 'buffer' ELSE 'summary' END FROM r

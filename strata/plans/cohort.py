@@ -41,7 +41,10 @@ class CohortParams:
 
 
 class StudentRecords:
-    """The student-record tables of one folder, each read lazily once."""
+    """The student-record tables of one folder, each read lazily once.
+
+    Rows may be repeated. Jobs drop repeats after their filters, so that the
+    filters reach the scan, or only ask for minima, maxima and existence."""
 
     def __init__(self, spark: SparkSession, base_dir: str):
         use_utc(spark)
@@ -56,12 +59,11 @@ class StudentRecords:
 
     @property
     def enrolment(self) -> DataFrame:
-        # Rows equal in enrolment_id are copies: keep one per id.
-        return self._t("enrolment").dropDuplicates(["enrolment_id"])
+        return self._t("enrolment")
 
     @property
     def package(self) -> DataFrame:
-        return self._t("package").dropDuplicates(["package_id", "version"])
+        return self._t("package")
 
     @property
     def calendar(self) -> DataFrame:
@@ -77,11 +79,11 @@ class StudentRecords:
 
     @property
     def status_history(self) -> DataFrame:
-        return self._t("status_history").dropDuplicates(["history_id"])
+        return self._t("status_history")
 
     @property
     def student_condition(self) -> DataFrame:
-        return self._t("student_condition").dropDuplicates(["condition_id"])
+        return self._t("student_condition")
 
 
 def current_person_rows(person: DataFrame) -> DataFrame:
@@ -97,9 +99,9 @@ def commencing_cohort_frame(rec: StudentRecords, p: CohortParams = CohortParams(
     courses = enr.filter((F.col("parent_id") == F.col("enrolment_id")) & (F.col("location") == p.location))
     courses = filter_by_params(courses, params, {
         "year": ("cohort_year", "int"), "period": ("cohort_period", "string"),
-        "status": ("cohort_status", "string")})
+        "status": ("cohort_status", "string")}).dropDuplicates(["enrolment_id"])
 
-    pkg = rec.package.filter(F.col("level") == p.level).select(
+    pkg = rec.package.filter(F.col("level") == p.level).dropDuplicates(["package_id", "version"]).select(
         "package_id", "version", "code", "owning_org",
         current_org_name(F.col("org_name"), F.col("org_expiry_date"), OPEN_END).alias("org_name"))
     bounds = calendar_bounds(rec.calendar)
@@ -270,31 +272,31 @@ def finance_frame(rec: StudentRecords, cohort: DataFrame, p: CohortParams) -> Da
 def cohort_milestones(spark: SparkSession, base_dir: str, params: CohortParams = CohortParams()) -> DataFrame:
     """Study span, first offer, acceptance and enrolment dates and lateness flags per cohort student."""
     rec = StudentRecords(spark, base_dir)
-    return milestones_frame(rec, commencing_cohort_frame(rec, params), params)
+    return milestones_frame(rec, cut_lineage(commencing_cohort_frame(rec, params)), params)
 
 
 def cohort_compliance_flags(spark: SparkSession, base_dir: str, params: CohortParams = CohortParams()) -> DataFrame:
     """Tax, certificate, identifier, bonus, first-in-family, hold and agreement flags per cohort student."""
     rec = StudentRecords(spark, base_dir)
-    return compliance_frame(rec, commencing_cohort_frame(rec, params), params)
+    return compliance_frame(rec, cut_lineage(commencing_cohort_frame(rec, params)), params)
 
 
 def cohort_contact_flags(spark: SparkSession, base_dir: str, params: CohortParams = CohortParams()) -> DataFrame:
     """Mobile phone, permanent postcode, socio-economic, citizenship and indigenous flags per cohort student."""
     rec = StudentRecords(spark, base_dir)
-    return contact_frame(rec, commencing_cohort_frame(rec, params), params)
+    return contact_frame(rec, cut_lineage(commencing_cohort_frame(rec, params)), params)
 
 
 def cohort_finance_flags(spark: SparkSession, base_dir: str, params: CohortParams = CohortParams()) -> DataFrame:
     """Class registration, fee payment, sponsorship and scholarship flags per cohort student."""
     rec = StudentRecords(spark, base_dir)
-    return finance_frame(rec, commencing_cohort_frame(rec, params), params)
+    return finance_frame(rec, cut_lineage(commencing_cohort_frame(rec, params)), params)
 
 
 def cohort_audit_counts(spark: SparkSession, base_dir: str, params: CohortParams = CohortParams()) -> DataFrame:
     """One row of cohort audit counts."""
     rec = StudentRecords(spark, base_dir)
-    cohort = commencing_cohort_frame(rec, params)
+    cohort = cut_lineage(commencing_cohort_frame(rec, params))
     c = audit_counts(cohort, "student_id", {"rows_without_org_name": F.col("org_name").isNull()},
                      repeat_name="repeat_students")
     return c.select(F.col("rows").cast("bigint").alias("cohort_rows"),
@@ -303,16 +305,17 @@ def cohort_audit_counts(spark: SparkSession, base_dir: str, params: CohortParams
                     F.col("rows_without_org_name").cast("bigint"))
 
 
+# The columns of the engagement table, in the order its readers expect.
 ENGAGEMENT_COLUMNS = [
-    "student_id", "availability_year", "study_period", "attendance_mode", "owning_org",
-    "course_commencement_dt", "disability_fg", "indigenous_fg", "start_dt", "end_dt",
-    "mobile_phone_provided_fg", "first_offer_dt", "offer_acceptance_dt", "first_enrolment_dt",
-    "tax_file_number_fg", "tax_file_cert_fg", "unique_student_identifier_fg", "step_up_bonus_atar_fg",
-    "first_in_family_fg", "sanctions_with_hold_fg", "student_progression_agreement_fg",
-    "student_postcode", "low_socio_economic_postcode_fg", "student_citizenship_type",
-    "class_registration_fg", "late_enrolment_fg", "late_offer_provided_fg", "late_offer_acceptance_fg",
-    "campus", "fee_payment_complete_fg", "sponsorship_fg", "scholarship_fg",
-    "class_reg_complete_dt", "teaching_org", "ts_insert",
+    "student_id", "availability_year", "study_period", "mobile_phone_provided_fg",
+    "late_offer_provided_fg", "late_enrolment_fg", "step_up_bonus_atar_fg", "first_in_family_fg",
+    "tax_file_number_fg", "tax_file_cert_fg", "sanctions_with_hold_fg", "unique_student_identifier_fg",
+    "student_progression_agreement_fg", "low_socio_economic_postcode_fg", "class_registration_fg",
+    "fee_payment_complete_fg", "class_reg_complete_dt", "first_enrolment_dt", "first_offer_dt",
+    "student_citizenship_type", "attendance_mode", "course_commencement_dt", "campus", "owning_org",
+    "teaching_org", "disability_fg", "indigenous_fg", "scholarship_fg", "sponsorship_fg",
+    "late_offer_acceptance_fg", "offer_acceptance_dt", "student_postcode", "start_dt", "end_dt",
+    "ts_insert",
 ]
 
 
@@ -349,7 +352,7 @@ def engagement_frame(rec: StudentRecords, p: CohortParams, run_ts: dt.datetime)
 
 
 def engagement_extract(spark: SparkSession, base_dir: str, params: CohortParams = CohortParams(),
-                       run_ts: dt.datetime = dt.datetime(2024, 4, 15, 0, 0, 0),
+                       run_ts: dt.datetime = dt.datetime(2024, 4, 15, tzinfo=dt.timezone.utc),
                        landing_dir: str | None = None) -> DataFrame:
     """Build the engagement table, pseudonymise the student id and export it
     as JSON Lines under year=/month=/day= folders of the run date.
@@ -358,10 +361,11 @@ def engagement_extract(spark: SparkSession, base_dir: str, params: CohortParams
 
     rec = StudentRecords(spark, base_dir)
     table = engagement_frame(rec, params, run_ts)
-    table = table.withColumn("student_id", sha256_hex("student_id"))
-    table = table.withColumn("run_ts", F.lit(run_ts).cast("timestamp"))
+    table = cut_lineage(table.withColumn("student_id", sha256_hex("student_id")))
+    table = table.withColumn("run_ts", F.lit(run_ts))
     dest = landing_dir or scratch_path(spark, "engagement_landing")
-    return write_landing_json(table, dest, ts_col="run_ts", zone="Australia/Perth", drop_ts=True)
+    return write_landing_json(table, dest, ts_col="run_ts", zone="Australia/Perth", drop_ts=True) \
+        .select(*ENGAGEMENT_COLUMNS)
 
 
 def refresh_engagement_stage(spark: SparkSession, base_dir: str, params: CohortParams = CohortParams(),

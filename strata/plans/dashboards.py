@@ -2,9 +2,9 @@
 
 Given the source environment's analyses and data sets, a crosswalk of data
 source names between environments and the target's existing data sets, the
-plan lists, per finished analysis, each data set it uses (numbered, with
-its template placeholder), the data source it must point to in the target
-and whether the target needs a create or an update. The plan itself is
+plan lists, per finished analysis, each data set it uses (numbered), the data
+source it must point to in the target and whether the target needs a create
+or an update. The plan itself is
 data; applying it is a separate, per-row service call.
 """
 
@@ -29,19 +29,17 @@ def dashboard_migration_sync_df(analyses: DataFrame, datasets: DataFrame, crossw
     crosswalk: src, dst (data source names in the two environments).
     target_datasets: dataset_id of the data sets already in the target.
 
-    Output: analysis_id, analysis_name, ref_no, placeholder, dataset_id,
+    Output: analysis_id, analysis_name, ref_no, dataset_id,
     dataset_name, source_data_source, target_data_source (NULL when the
     crosswalk lacks it), mapped, action ('create' or 'update')."""
     finished = filter_contains(analyses, "status", FINISHED, DELETED)
     used = resolve_references(finished.select("analysis_id", F.col("name").alias("analysis_name"), "dataset_arns"),
                               "analysis_id", "dataset_arns", datasets, "dataset_arn")
     named = (finished.select("analysis_id", F.col("name").alias("analysis_name"))
-             .join(used, "analysis_id")
-             .withColumn("placeholder", F.concat(F.replace("analysis_id", F.lit(" "), F.lit("")),
-                                                 F.lit("_MigrationTemplateARN"), F.col("ref_no").cast("string"))))
+             .join(used, "analysis_id"))
     moved = remap_ids(named.withColumn("source_data_source", F.col("data_source_arn")), "data_source_arn",
                       crosswalk, src_account, tgt_account, out="target_data_source")
     planned = sync_plan(moved, target_datasets, "dataset_id")
     return planned.select("analysis_id", "analysis_name", F.col("ref_no").cast("int").alias("ref_no"),
-                          "placeholder", "dataset_id", "dataset_name", "source_data_source",
+                          "dataset_id", "dataset_name", "source_data_source",
                           "target_data_source", F.col("target_data_source_mapped").alias("mapped"), "action")

@@ -10,7 +10,6 @@ hash aggregate with map-side partial aggregation.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +17,8 @@ from pyspark.sql import functions as F
 from strata.operators.aggregates import budget_breach, metric_rollup, threshold_alarm
 from strata.session import scratch_path, use_utc
 from strata.sources.sinks import write_landing_json
-from strata.sources.tables import scan_table
+from strata.sources.tables import scan_table, stream_table
+from strata.streaming.files import stream_to_parquet
 
 EVENT_COLUMNS = ["event_id", "ts", "user_id", "event_type", "value", "props"]
 
@@ -59,21 +59,14 @@ def stream_metric_alarms(spark: SparkSession, base_dir: str, out_dir: str | None
     make a restart repeat no window."""
     use_utc(spark)
     out_dir = out_dir or scratch_path(spark, "event-alarms")
-    schema = scan_table(spark, base_dir, "events").schema
-    stream = (spark.readStream.schema(schema).option("pathGlobFilter", "events.parquet")
-              .option("maxFilesPerTrigger", 1).parquet(base_dir))
     # Errors are counted inside the aggregate rather than filtered first: a
     # filter would be pushed below the watermark, which must see every row.
-    timed = timed_events(stream).withWatermark("ts", delay)
+    timed = timed_events(stream_table(spark, base_dir, "events")).withWatermark("ts", delay)
     alarms = (timed.groupBy(F.window("ts", period).alias("w"))
               .agg(F.count(F.when(is_error(), 1)).alias("errors"))
               .filter((F.col("errors") >= threshold) & (F.col("errors") > 0))
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "errors"))
-    data_dir = os.path.join(out_dir, "data")
-    (alarms.writeStream.format("parquet").outputMode("append").option("path", data_dir)
-     .option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
-     .trigger(availableNow=True).start().awaitTermination())
-    return spark.read.parquet(data_dir)
+    return stream_to_parquet(alarms, out_dir)
 
 
 def monthly_budget_breach(spark: SparkSession, base_dir: str, limit: float = 1000.00,
@@ -84,9 +77,10 @@ def monthly_budget_breach(spark: SparkSession, base_dir: str, limit: float = 100
         .select("event_type", "month", "actual", "breached")
 
 
-def activity_extract(spark: SparkSession, base_dir: str, lo: dt.datetime = dt.datetime(2024, 1, 10),
-                     hi: dt.datetime = dt.datetime(2024, 1, 20)) -> DataFrame:
+def activity_extract(spark: SparkSession, base_dir: str, lo: dt.datetime = dt.datetime(2024, 1, 10, tzinfo=dt.timezone.utc),
+                     hi: dt.datetime = dt.datetime(2024, 1, 20, tzinfo=dt.timezone.utc)) -> DataFrame:
     """Events in ``[lo, hi)`` with the customer name when the user is known.
+    Bounds carry their zone; without one they'd follow the machine's clock.
     The range filter is pushed to the Parquet scan; the customer table grows
     with the data, so the join strategy is left to the planner."""
     ev = _events(spark, base_dir).filter((F.col("ts") >= F.lit(lo)) & (F.col("ts") < F.lit(hi)))

@@ -142,9 +142,8 @@ def parameterized_enrolment_query(spark: SparkSession, base_dir: str,
     if params is None:
         params = {"report_year": "2024", "report_period": "1", "report_status": "ADM"}
     pset = params if isinstance(params, DataFrame) else params_frame(spark, params)
-    enr = _t(spark, base_dir, "enrolment").dropDuplicates(["enrolment_id"])
-    courses = enr.filter(F.col("parent_id") == F.col("enrolment_id"))
-    return (filter_by_params(courses, pset, bindings)
+    courses = _t(spark, base_dir, "enrolment").filter(F.col("parent_id") == F.col("enrolment_id"))
+    return (filter_by_params(courses, pset, bindings).dropDuplicates(["enrolment_id"])
             .select("enrolment_id", "student_id", "package_id", "version", "location", "start_date"))
 
 
@@ -190,7 +189,7 @@ def merge_person_changes(spark: SparkSession, base_dir: str,
     by key bucket; counts go to ``<table_dir>/_counts``."""
     person = _t(spark, base_dir, "person")
     cols = person.columns
-    cut = F.lit(cutoff.astimezone(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz").cast("timestamp")
+    cut = F.lit(cutoff)
     before = latest_per_key(person.filter(F.col("updated_at") < cut), ["student_id"], ["updated_at"]).select(*cols)
     after = latest_per_key(person.filter(F.col("updated_at") >= cut), ["student_id"], ["updated_at"]).select(*cols)
     root = table_dir or scratch_path(spark, "student_table")

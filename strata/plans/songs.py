@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from strata.operators.sequence import ordered_position, running_latest
 from strata.plans.records import current_person
 from strata.session import scratch_path, use_utc
-from strata.sources.tables import scan_table, table_path
+from strata.sources.tables import scan_table, stream_table
 
 CATALOGUE_COLUMNS = ["song_id", "title", "description", "file_path", "owner", "likes",
                      "created_at", "updated_at"]
@@ -329,7 +329,7 @@ def song_change_feed(spark: SparkSession, base_dir: str, out_dir: str | None = N
     streaming job :func:`strata.streaming.songs.run_change_feed`."""
     from strata.streaming.songs import run_change_feed
     out_dir = out_dir or scratch_path(spark, "song-feed")
-    return run_change_feed(spark, table_path(base_dir, "song_catalog"), base_dir, "song_changes.parquet", out_dir)
+    return run_change_feed(_t(spark, base_dir, "song_catalog"), stream_table(spark, base_dir, "song_changes"), out_dir)
 
 
 # Reference SQL (DuckDB) stating the same results, used by the tests.

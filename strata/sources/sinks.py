@@ -13,10 +13,10 @@ from strata.functions.columns import localize_timestamp
 
 
 def write_partitioned(df: DataFrame, path: str, keys: Sequence[str] = (), mode: str = "append") -> None:
-    """Parquet under zero or more partition keys. Rows are clustered by the
-    keys first so each task writes few files per partition."""
+    """Parquet under zero or more partition keys. Rows are brought together
+    by key for few files each; large keys are split over several tasks."""
     keys = list(keys)
-    writer = (df.repartition(*keys) if keys else df).write.mode(mode)
+    writer = (df.hint("rebalance", *keys) if keys else df).write.mode(mode)
     if keys:
         writer = writer.partitionBy(*keys)
     writer.parquet(path)
@@ -29,14 +29,15 @@ def write_landing_json(df: DataFrame, path: str, ts_col: str, zone: str = "Austr
 
     Only the date folders that receive rows are replaced (dynamic partition
     overwrite), NULL fields are written rather than dropped, and an empty
-    input writes nothing. The written rows are read back with the exact
-    schema, so zero-padded partition values stay strings.
+    input writes nothing. Large dates are split over several tasks. The rows
+    of the written dates are read back with the exact schema, so zero-padded
+    partition values stay strings; earlier dates in the folder stay out.
     """
     out = localize_timestamp(df, ts_col, zone, out=local_col)
     if drop_ts:
         out = out.drop(ts_col)
     schema = out.schema
-    (out.repartition("year", "month", "day").write
+    (out.hint("rebalance", "year", "month", "day").write
      .mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("ignoreNullFields", "false")
      .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
@@ -51,7 +52,8 @@ def write_landing_json(df: DataFrame, path: str, ts_col: str, zone: str = "Austr
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return spark.createDataFrame([], read_schema)
         raise
-    return back.select(*[F.col(f.name) for f in schema.fields])
+    days = out.select("year", "month", "day").distinct()
+    return back.join(F.broadcast(days), ["year", "month", "day"], "left_semi").select(*schema.fieldNames())
 
 
 def export_compacted(df: DataFrame, path: str, files: int = 1) -> DataFrame:

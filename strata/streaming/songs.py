@@ -1,15 +1,15 @@
 """The song change feed as a Structured Streaming job.
 
-The change log is read as a file stream. Redeliveries (same change_id, same
-row, same arrival stamp) are removed by ``dropDuplicatesWithinWatermark``
-so the de-duplication state stays bounded. Each micro-batch is applied to
-the catalogue snapshot left by the previous batch with the same set-based
-logic as the batch job, and writes two folders named by its batch id:
+Each micro-batch of the change log is applied to the catalogue snapshot left
+by the previous batch with the same set-based logic as the batch job, and
+writes three folders named by its batch id:
 
 * ``feed/batch=<id>``: the item image of every accepted change;
-* ``state/batch=<id>``: the catalogue after the batch.
+* ``state/batch=<id>``: the catalogue after the batch;
+* ``seen/batch=<id>``: the ids of its changes, by which later batches know a
+  redelivery however late it comes.
 
-A replayed batch after a restart overwrites exactly its own two folders,
+A replayed batch after a restart overwrites exactly its own folders,
 so nothing is published twice, and the stream checkpoint lets the query
 resume where it stopped. Changes are applied in arrival order: within a
 batch by ``received_at`` then ``change_id``, and batch after batch.
@@ -20,6 +20,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from strata.plans.songs import CATALOGUE_COLUMNS, change_images, evaluate_mutations, final_catalogue
@@ -34,40 +35,37 @@ def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def _snapshot_before(spark: SparkSession, catalogue_path: str, state_dir: str, batch_id: int) -> DataFrame:
+def _snapshot_before(spark: SparkSession, catalogue: DataFrame, state_dir: str, batch_id: int) -> DataFrame:
     """The catalogue as left by the latest earlier batch, else the input."""
     for earlier in range(batch_id - 1, -1, -1):
         snap = _read_if_exists(spark, os.path.join(state_dir, f"batch={earlier}"))
         if snap is not None:
             return snap.select(*CATALOGUE_COLUMNS)
-    return spark.read.parquet(catalogue_path).select(*CATALOGUE_COLUMNS)
+    return catalogue.select(*CATALOGUE_COLUMNS)
 
 
-def run_change_feed(spark: SparkSession, catalogue_path: str, changes_dir: str, changes_glob: str,
-                    out_dir: str, watermark: str = "7 days", files_per_batch: int = 1) -> DataFrame:
-    """Run the feed until the input is drained (``availableNow``) and return
-    every published image."""
-    feed_dir, state_dir = os.path.join(out_dir, "feed"), os.path.join(out_dir, "state")
-    schema = spark.read.parquet(os.path.join(changes_dir, changes_glob)).schema
+def run_change_feed(catalogue: DataFrame, changes: DataFrame, out_dir: str) -> DataFrame:
+    """Apply the stream ``changes`` to ``catalogue`` until it is drained and
+    return every published image."""
+    feed_dir, state_dir, seen_dir = (os.path.join(out_dir, name) for name in ("feed", "state", "seen"))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        current = _snapshot_before(session, catalogue_path, state_dir, batch_id)
-        images = change_images(current, batch)
-        images.write.mode("overwrite").parquet(os.path.join(feed_dir, f"batch={batch_id}"))
+        seen = _read_if_exists(session, seen_dir)
+        if seen is not None:
+            batch = batch.join(seen.where(F.col("batch") < batch_id), "change_id", "left_anti")
+        current = _snapshot_before(session, catalogue, state_dir, batch_id)
+        change_images(current, batch).write.mode("overwrite").parquet(os.path.join(feed_dir, f"batch={batch_id}"))
         final_catalogue(evaluate_mutations(current, batch)).write.mode("overwrite") \
             .parquet(os.path.join(state_dir, f"batch={batch_id}"))
+        batch.select("change_id").distinct().write.mode("overwrite") \
+            .parquet(os.path.join(seen_dir, f"batch={batch_id}"))
 
-    stream = (spark.readStream.schema(schema).option("pathGlobFilter", changes_glob)
-              .option("maxFilesPerTrigger", files_per_batch).parquet(changes_dir)
-              .withWatermark("received_at", watermark)
-              .dropDuplicatesWithinWatermark(["change_id"]))
-    query = (stream.writeStream.foreachBatch(apply_batch)
-             .option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    (changes.writeStream.foreachBatch(apply_batch)
+     .option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
+     .trigger(availableNow=True).start().awaitTermination())
+    spark = catalogue.sparkSession
     published = _read_if_exists(spark, feed_dir)
     if published is None:
-        return spark.createDataFrame([], change_images(
-            spark.read.parquet(catalogue_path), spark.createDataFrame([], schema)).schema)
+        return change_images(catalogue, spark.createDataFrame([], changes.schema))
     return published.drop("batch")

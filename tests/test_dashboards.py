@@ -50,7 +50,7 @@ def py_plan():
             moved = src.replace(SRC, TGT)
             head, tail = moved[: moved.find("/") + 1], moved[moved.find("/") + 1:]
             dst = head + walk[tail] if tail in walk else None
-            out.append((aid, name, n, aid.replace(" ", "") + f"_MigrationTemplateARN{n}", did, dname, src, dst,
+            out.append((aid, name, n, did, dname, src, dst,
                         dst is not None, "update" if did in target else "create"))
     return sorted(out)
 
