@@ -11,6 +11,7 @@ flag destinations planned twice and copy the files.
 from __future__ import annotations
 
 import os
+import shutil
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -141,7 +142,7 @@ def copy_planned_files(plan: DataFrame, source_root: str, dest_root: str) -> Dat
                     dest_fs.create_dir(os.path.dirname(target), recursive=True)
                     with filesystem.open_input_stream(f"{src_base.rstrip('/')}/{src}") as i, \
                             dest_fs.open_output_stream(target) as o:
-                        o.write(i.read())
+                        shutil.copyfileobj(i, o)
                     ok.append(True)
                 except OSError:
                     ok.append(False)
