@@ -110,11 +110,10 @@ def smallest_linked(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarr
         low = np.minimum(root[left], root[right])
         np.minimum.at(root, root[left], low)
         np.minimum.at(root, root[right], low)
-        root = root[root]
+        while (root != (further := root[root])).any():  # only first rows may be linked on, or settled links are lost
+            root = further
         apart = root[left] != root[right]
         left, right = left[apart], right[apart]
-    while (root != root[root]).any():
-        root = root[root]
     return root
 
 

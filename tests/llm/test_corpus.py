@@ -75,6 +75,20 @@ def test_near_links_join_what_brute_force_joins(spark):
     assert [found.get(i, i) for i in range(len(prints))] == root
 
 
+def test_smallest_linked_keeps_chains_and_random_graphs_whole():
+    chain = [0x013B, 0x039E, 0x818A, 0x839A, 0x910C, 0x912B, 0x913B, 0x9188, 0xD12C, 0xD12F]
+    graphs = [(len(chain), [(i, j) for i in range(10) for j in range(i + 1, 10) if (chain[i] ^ chain[j]).bit_count() <= 2])]
+    rng = np.random.default_rng(4)
+    graphs += [(n, rng.integers(0, n, (n, 2)).tolist()) for n in rng.integers(2, 60, 500).tolist()]
+    for count, links in graphs:
+        root = list(range(count))
+        for a, b in links:
+            low, high = sorted((root[a], root[b]))
+            root = [low if r == high else r for r in root]
+        left, right = np.array(links, int).reshape(-1, 2).T
+        assert simhash.smallest_linked(count, left, right).tolist() == root
+
+
 def test_exact_groups(docs):
     groups = {r.doc_id: (r.keep_id, r.group_size) for r in exact_dedup.duplicate_groups(docs).collect()}
     assert groups == {0: (0, 3), 1: (0, 3), 6: (0, 3), 2: (2, 2), 3: (2, 2)}
