@@ -24,35 +24,57 @@ def normalised(column: str) -> Column:
     return F.regexp_replace(whole_text(column), r"[\x20\x09-\x0D]+", " ")
 
 
+def outlined(docs: DataFrame, prefix_chars: int) -> tuple[DataFrame, DataFrame]:
+    """``docs`` with the normalised text ``t`` and its ``mark``, and the marks of
+    all texts that share their length and beginning with another."""
+    text = normalised("text")
+    outlines = docs.select(text.alias("t")).select(F.octet_length("t").alias("length"),
+                                                   F.xxhash64(F.substring("t", 1, prefix_chars)).alias("prefix"))
+    mark = F.pmod(F.xxhash64("length", "prefix"), F.lit(MARKS))
+    marks = outlines.groupBy("length", "prefix").count().where("count > 1").select(mark.alias("mark")).distinct()
+    marked = (docs.select("doc_id", text.alias("t"))
+              .withColumns({"length": F.octet_length("t"), "prefix": F.xxhash64(F.substring("t", 1, prefix_chars))})
+              .withColumn("mark", mark))
+    return marked, marks
+
+
 def duplicate_groups(docs: DataFrame, prefix_chars: int = 256) -> DataFrame:
     """(doc_id, keep_id, group_size, text_sha256) of all documents whose
     normalised text occurs more than once; ``keep_id`` is the smallest id of
-    the group.
+    the group. Ids can be of any type that has an order.
 
     Rows without an id count towards the size of their group. Rows that repeat
     an id are members of their group each. No duplicates give no rows.
     """
-    text = normalised("text")
-    outlines = docs.select(text.alias("t")).select(F.octet_length("t").alias("length"),
-                                                   F.xxhash64(F.substring("t", 1, prefix_chars)).alias("prefix"))
-    mark = F.pmod(F.xxhash64("length", "prefix"), F.lit(MARKS))
-    marks = outlines.groupBy("length", "prefix").count().where("count > 1").select(mark.alias("mark")).distinct()
-
-    survivors = (docs.select("doc_id", text.alias("t"))
-                 .withColumns({"length": F.octet_length("t"), "prefix": F.xxhash64(F.substring("t", 1, prefix_chars))})
-                 .withColumn("mark", mark).join(F.broadcast(marks), "mark", "left_semi"))
+    marked, marks = outlined(docs, prefix_chars)
+    survivors = marked.join(F.broadcast(marks), "mark", "left_semi")
     hashed = cut_lineage(survivors.select("doc_id", F.sha2("t", 256).alias("text_sha256")))
     groups = (hashed.groupBy("text_sha256").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
               .where("group_size > 1"))
     return hashed.join(groups, "text_sha256").select("doc_id", "keep_id", "group_size", "text_sha256")
 
 
+def mark_duplicates(docs: DataFrame, prefix_chars: int = 256) -> DataFrame:
+    """(doc_id, keep_id, group_size, kept, text_sha256) of every row of ``docs``.
+
+    Exactly one row of each group of equal texts is ``kept``: one with the
+    smallest id, ``keep_id``. Rows without an id are kept only if no row of their
+    group has one; ``keep_id`` is NULL then.
+    """
+    marked, marks = outlined(docs, prefix_chars)
+    hashed = cut_lineage(marked.join(F.broadcast(marks.withColumn("shared", F.lit(True))), "mark", "left")
+                         .select("doc_id", F.sha2("t", 256).alias("text_sha256"), "shared",
+                                 F.monotonically_increasing_id().alias("row")))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
+    groups = (hashed.where("shared").groupBy("text_sha256").agg(first.alias("first"), F.count("*").alias("group_size"))
+              .where("group_size > 1"))
+    alone = F.col("group_size").isNull()
+    return hashed.join(groups, "text_sha256", "left").select(
+        "doc_id", F.when(alone, F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("keep_id"),
+        F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
+        (alone | (F.col("row") == F.col("first.row"))).alias("kept"), "text_sha256")
+
+
 def duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Say for each row of ``documents`` which row of its equal texts stays."""
-    docs = scan_table(spark, tables_dir, "documents")
-    groups = duplicate_groups(docs).select("doc_id", "keep_id", "group_size")
-    keep = F.coalesce("keep_id", "doc_id")
-    return (docs.select("doc_id", F.sha2(normalised("text"), 256).alias("text_sha256"))
-            .join(groups, "doc_id", "left")
-            .select("doc_id", keep.alias("keep_id"), F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-                    (F.col("doc_id") == keep).alias("kept"), "text_sha256"))
+    return mark_duplicates(scan_table(spark, tables_dir, "documents"))

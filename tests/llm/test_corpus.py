@@ -1,6 +1,7 @@
 """Corpus operators against brute force, exact round trips and held-out labels, on small made-up rows."""
 
 import os
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -94,6 +95,14 @@ def test_exact_groups(docs):
     assert groups == {0: (0, 3), 1: (0, 3), 6: (0, 3), 2: (2, 2), 3: (2, 2)}
 
 
+def test_one_row_of_equal_texts_is_kept_whatever_the_ids(spark):
+    rows = [(1, "a b"), (1, "a  b"), (1, "a b"), (1, "alone"), (None, "a b"), (None, "c"), (None, "c"), (None, "d"), (3, "e"), (2, "e")]
+    found = exact_dedup.mark_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, r.keep_id, r.group_size, r.kept) for r in found) == Counter({
+        (1, 1, 4, True): 1, (1, 1, 4, False): 2, (None, 1, 4, False): 1, (1, 1, 1, True): 1, (None, None, 2, True): 1,
+        (None, None, 2, False): 1, (None, None, 1, True): 1, (3, 2, 2, False): 1, (2, 2, 2, True): 1})
+
+
 def test_prefix_hashes_extend_and_compare(docs):
     one, other = prefix_hashes.PrefixHashes("xxabcdefgh"), prefix_hashes.PrefixHashes("abcdefXX")
     assert one.common_extension(2, other, 0) == 6 and one.span(2, 8) == other.span(0, 6)
