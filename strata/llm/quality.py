@@ -136,6 +136,21 @@ def fit_discriminant(described: DataFrame, shrinkage: float = 0.2, calibration_r
     return model
 
 
+def learn_quality(described: DataFrame, labels: DataFrame, learn: Column | None = None) -> Discriminant | None:
+    """Fit to the described documents that ``labels`` (doc_id, quality 0 or 1)
+    name. ``learn`` restricts the labels used; of several labels of an id the
+    smallest counts. Returns None if either label value is missing."""
+    known = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("label"))
+    known = known if learn is None else known.where(learn)
+    return fit_discriminant(described.join(known, "doc_id"))
+
+
+def scores(model: Discriminant | None, statistics: list[list[float]]) -> np.ndarray:
+    """The score of each text from its statistics; without a model the neutral 0.5."""
+    x = np.array(statistics, float).reshape(-1, len(STATISTICS))
+    return model.score(x) if model else np.full(len(x), 0.5)
+
+
 def score_quality(docs: DataFrame, labels: DataFrame, learn: Column | None = None) -> DataFrame:
     """(doc_id, score) of every row of ``docs``: the probability that its text
     is of good quality, learned from ``labels`` (doc_id, quality 0 or 1).
@@ -145,19 +160,29 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn: Column | None = Non
     label value is missing, every score is the neutral 0.5.
     """
     described = cut_lineage(describe(docs))
-    known = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("label"))
-    known = known if learn is None else known.where(learn)
-    model = fit_discriminant(described.join(known, "doc_id"))
+    model = learn_quality(described, labels, learn)
 
     def score(batches):
         for batch in batches:
-            x = np.array(batch.column("statistics").to_pylist(), float).reshape(-1, len(STATISTICS))
-            found = model.score(x) if model else np.full(len(x), 0.5)
+            found = scores(model, batch.column("statistics").to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found)], names=["doc_id", "score"])
 
     return described.mapInArrow(score, "doc_id long, score double")
 
 
+def good_documents(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that ``score_quality`` gives
+    at least ``least``. Each row is judged by its own text, whatever its id."""
+    model = learn_quality(cut_lineage(describe(docs)), labels)
+
+    def keep(batches):
+        for batch in batches:
+            found = scores(model, [text_statistics(t.as_py() or "") for t in batch.column("text")])
+            yield batch.filter(pa.array(found >= least))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score the ``documents`` table; labels of a third of the ids are held out."""
     held_out = id_remainder("doc_id", 3) == 1

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from strata.llm import (exact_dedup, language, packed_ids, packing, pieces, prefix_hashes, quality, simhash, tokens, toxicity,
                         warc)
 
@@ -145,3 +146,24 @@ def test_empty_tables_and_missing_models(docs, spark, tmp_path):
     assert {r.score for r in quality.score_quality(docs, labels).collect()} == {0.5}
     assert packed_ids.read_corpus(spark, packed_ids.write_corpus(none, str(tmp_path), path, 1)).count() == 0
     assert warc.read_archives(spark, []).count() == 0
+
+
+def test_every_row_passes_the_filters_by_its_own_text(spark, tmp_path):
+    """All texts are made up for the test; so are the toxic words in them."""
+    rng = np.random.default_rng(5)
+    words = "river stone garden window morning letter bridge summer market teacher village quiet open green walk".split()
+    good = [" ".join(rng.choice(words, 40)) + "." for _ in range(60)]
+    poor = ["".join(rng.choice(list("#@$%0123 ^*"), 90)) for _ in range(32)]
+    toxic = [f"{g} you {w}." for g, w in zip(good[40:], ["zorkface", "zorkhead", "bigzork", "zorkling"] * 5)]
+    labelled = [(i, t) for i, t in enumerate(good[:40] + poor[:30] + toxic[:18])]
+    rows = [(None, poor[30]), (45, good[50]), (45, poor[31]), (None, toxic[18]), (75, good[51]),
+            (900, good[52]), (900, good[52]), (None, good[52]), (None, good[53]), (None, good[53])]
+    docs = spark.createDataFrame(labelled + rows, "doc_id long, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    labels = [(i, int(not 40 <= i < 70), int(i >= 70)) for i in range(len(labelled))]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    for number, (_, stage) in enumerate(corpus_pipeline.STAGES[:4]):
+        stage(spark, docs, str(tmp_path)).write.parquet(str(tmp_path / f"stage{number}"))
+        docs = spark.read.parquet(str(tmp_path / f"stage{number}"))
+    kept = Counter((r.doc_id, r.text) for r in docs.collect())
+    assert kept == Counter([*enumerate(good[:40]), (45, good[50]), (75, good[51]), (900, good[52]), (None, good[53])])
