@@ -3,13 +3,15 @@
 The hash of a text's first i characters is kept for every i. The difference of
 two such prefixes is the hash of the span between them, so any two spans are
 compared in constant time and the longest common extension of two positions is
-found by binary search. A document's fingerprint samples its spans of a fixed
-width, which tells how much of the text two documents share.
+found by binary search. A document's fingerprint samples its spans of a few fixed
+widths, which tells how much of the text two documents share. Spans must be
+short against the text, or an edit leaves none of them whole.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,10 @@ from strata.sources.tables import scan_table
 PRIME = np.uint64((1 << 31) - 1)
 #: Two bases make two independent hashes; spans are equal if both are.
 BASES = (911_382_323, 972_663_749)
-SPAN = 24
+#: Widths of spans, each with the least length of texts that have it sampled and the length from which they do not.
+#: The first that fits a text suits it best. Longer texts have the narrow spans too, up to 16 times the length these
+#: suit, to be compared with short ones; texts further apart in length have next to nothing in common.
+SPANS = ((24, 144, math.inf), (8, 48, 16 * 144), (3, 18, 16 * 48), (2, 0, 16 * 18), (24, 24, 144))
 SAMPLE = 64
 #: Odd multiplier that spreads span hashes before the smallest are taken.
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
@@ -88,12 +93,12 @@ class PrefixHashes:
                 high = middle - 1
         return low
 
-    def sample(self) -> np.ndarray:
+    def sample(self, width: int) -> np.ndarray:
         """The smallest distinct values, after spreading, of the hashes of all
-        spans; a text shorter than a span counts as one."""
+        spans of a width; a text shorter than a span counts as one."""
         if not self.length:
             return np.zeros(0, np.uint32)
-        spread = ((self.spans(min(SPAN, self.length)) * SPREAD) >> np.uint64(32)).astype(np.uint32)
+        spread = ((self.spans(min(width, self.length)) * SPREAD) >> np.uint64(32)).astype(np.uint32)
         taken = 4 * SAMPLE
         while taken < len(spread):
             some = np.unique(np.partition(spread, taken)[:taken])
@@ -103,20 +108,31 @@ class PrefixHashes:
         return np.unique(spread)[:SAMPLE]
 
     def fingerprint(self) -> str:
-        """Length and hash of the whole text, then the sample of its spans, in hexadecimal."""
+        """Length and hash of the whole text, then the samples of its spans by
+        ``span_widths``, in hexadecimal."""
         whole = "".join(f"{h:08x}" for h in self.span(0, self.length))
-        return f"{self.length:x}-{whole}-{self.sample().astype('>u4').tobytes().hex()}"
+        return "-".join([f"{self.length:x}", whole, *(self.sample(w).astype(">u4").tobytes().hex() for w in span_widths(self.length))])
+
+
+def span_widths(length: int) -> list[int]:
+    """The widths of spans sampled from a text of ``length`` characters, the one that suits it best first."""
+    return [width for width, least, below in SPANS if least <= length < below]
 
 
 def likeness(one: str, other: str) -> float:
     """The estimated share of text that two documents have in common, from their
-    fingerprints: 1 for equal texts, 0 if no span is shared."""
+    fingerprints: 1 for equal texts, 0 if no span is shared. Spans are compared
+    in the width that suits the shorter text best of those both have."""
     if one == other:
         return 1.0
-    a, b = (np.frombuffer(bytes.fromhex(f.rsplit("-", 1)[1]), ">u4") for f in (one, other))
-    union = np.union1d(a, b)[:SAMPLE]
-    if not len(a) or not len(b):
+    short, long = sorted(((int(size, 16), samples) for size, _, *samples in (f.split("-") for f in (one, other))),
+                         key=lambda f: f[0])
+    short, long = (dict(zip(span_widths(size), samples)) for size, samples in (short, long))
+    width = next((w for w in short if w in long), None)
+    if width is None or not short[width] or not long[width]:
         return 0.0
+    a, b = (np.frombuffer(bytes.fromhex(f[width]), ">u4") for f in (short, long))
+    union = np.union1d(a, b)[:SAMPLE]
     same = np.isin(union, a) & np.isin(union, b)
     overlap = float(same.mean())
     return 2 * overlap / (1 + overlap)

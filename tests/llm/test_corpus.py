@@ -113,6 +113,24 @@ def test_prefix_hashes_extend_and_compare(docs):
     assert [r.edited_text for r in rows] == [t[:len(t) - len(t) // 4] + n[:len(t) // 4] for t, n in zip(texts, following)]
 
 
+def test_short_texts_stay_like_their_edited_copies(spark):
+    text = "Seven grey herons stood by the old mill pond, waiting for fish; nobody came past until dusk. " * 9
+    other = "A box of quick jumpy wizards vexed my BIG dog: 1234567890 & more. " * 9
+    sizes = [8, 20, 30, 60, 140, 150, 800]
+    rows = [r for i, n in enumerate(sizes) for r in ((2 * i, text[:n]), (2 * i + 1, other[:n]))]
+    found = {r.doc_id: r for r in prefix_hashes.fingerprint_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, n in enumerate(sizes):
+        assert 0.6 < found[2 * i].near_edited < 0.9, n
+        assert found[2 * i].near_next < 0.3, n
+
+    varied = "".join(np.random.default_rng(6).choice(list("abcdefghijklmnopqrstuvwxyz"), 160))
+
+    def like(a, b):
+        return prefix_hashes.likeness(*(prefix_hashes.PrefixHashes(t).fingerprint() for t in (a, b)))
+    for short, long in ((14, 20), (40, 56), (100, 160)):
+        assert abs(like(varied[:short], varied[:long]) - 2 * short / (short + long)) < 0.15
+
+
 def test_packing_fills_without_gaps(docs):
     rows = packing.pack_documents(docs, tokens.tokenizer_file("word_bpe_49k.json"), 1, length=64).collect()
     for s in {r.sequence_id for r in rows}:
