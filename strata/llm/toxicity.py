@@ -196,10 +196,11 @@ def linear_svm(x: np.ndarray, y: np.ndarray, cost: float = 100.0, steps: int = 5
 def train_toxicity_model(sample: list[tuple[str, int]], landmarks: int = 32, rounds: int = 4) -> ToxicityModel | None:
     """Fit to (text, 0 or 1) pairs.
 
-    Every sentence of a text carries the text's label. Of each text the sentence
-    with the strongest span stands for it in training, chosen anew in every
-    round, since a toxic text may hold a single toxic sentence. Returns None
-    if either label or any marking fragment is missing.
+    Training is on single words and spans, pooled over the sentences of a text,
+    since a toxic text may hold a single toxic word. Toxic examples are those
+    with a marking fragment that no clean text has; clean ones are the strongest
+    of each clean text, chosen anew in every round. Returns None if either label
+    or any marking fragment is missing.
     """
     if {y for _, y in sample} != {0, 1}:
         return None
