@@ -49,8 +49,8 @@ def duplicate_groups(docs: DataFrame, prefix_chars: int = 256) -> DataFrame:
     marked, marks = outlined(docs, prefix_chars)
     survivors = marked.join(F.broadcast(marks), "mark", "left_semi")
     hashed = cut_lineage(survivors.select("doc_id", F.sha2("t", 256).alias("text_sha256")))
-    groups = (hashed.groupBy("text_sha256").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-              .where("group_size > 1"))
+    groups = cut_lineage(hashed.groupBy("text_sha256").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+                         .where("group_size > 1"))  # stored, so that the join can split a large group
     return hashed.join(groups, "text_sha256").select("doc_id", "keep_id", "group_size", "text_sha256")
 
 
@@ -66,8 +66,8 @@ def mark_duplicates(docs: DataFrame, prefix_chars: int = 256) -> DataFrame:
                          .select("doc_id", F.sha2("t", 256).alias("text_sha256"), "shared",
                                  F.monotonically_increasing_id().alias("row")))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
-    groups = (hashed.where("shared").groupBy("text_sha256").agg(first.alias("first"), F.count("*").alias("group_size"))
-              .where("group_size > 1"))
+    groups = cut_lineage(hashed.where("shared").groupBy("text_sha256").agg(first.alias("first"), F.count("*").alias("group_size"))
+                         .where("group_size > 1"))  # stored, so that the join can split a large group
     alone = F.col("group_size").isNull()
     return hashed.join(groups, "text_sha256", "left").select(
         "doc_id", F.when(alone, F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("keep_id"),
