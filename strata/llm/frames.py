@@ -48,3 +48,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     rows = (docs.select("doc_id", "text").where(F.length("text") <= max_chars)
             .join(wanted, "doc_id").select("doc_id", "text", "label").collect())
     return [(r.text, r.label) for r in sorted(rows, key=lambda r: (r.doc_id, r.text))]
+
+
+def if_small(df: DataFrame, most_rows: int = 100_000) -> DataFrame:
+    """``df`` marked for broadcast if it has at most ``most_rows`` rows, or else
+    as it is, for a join that shuffles. For stored tables with narrow rows."""
+    return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df
