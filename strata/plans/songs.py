@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -220,8 +221,8 @@ def _scan_bucket() -> Column:
     return F.coalesce(F.date_trunc("hour", "received_at"), F.lit(dt.datetime(1, 1, 1)))
 
 
-def evaluate_mutations(catalogue: DataFrame, changes: DataFrame) -> DataFrame:
-    """Decide, for every create, update and delete, whether it is accepted.
+def evaluate_mutations(catalogue: DataFrame, changes: DataFrame, ops: Sequence[str] = MUTATING_OPS) -> DataFrame:
+    """Decide, for every change of the kinds ``ops``, whether it is accepted.
 
     A key's presence when a change arrives depends only on the latest
     earlier "presence-setting" event: a valid create leaves the key present
@@ -230,9 +231,11 @@ def evaluate_mutations(catalogue: DataFrame, changes: DataFrame) -> DataFrame:
     running-latest scan, no per-song replay loop.
 
     Returns catalogue rows (``src`` 0) and change rows (``src`` 1) with
-    ``accepted`` and, for rejected changes, ``reason``.
+    ``accepted`` and, for rejected changes, ``reason``. If ``ops`` includes
+    likes, ``_life`` is the place of the latest earlier delete of the song, which
+    tells likes before a delete from those after it.
     """
-    ch = distinct_changes(changes, MUTATING_OPS).select(
+    ch = distinct_changes(changes, list(ops)).select(
         F.lit(1).alias("src"), "change_id", "song_id", "op", "title", "description", "file_path", "owner",
         F.lit(None).cast("int").alias("likes"), F.col("changed_at").alias("created_at"),
         F.col("changed_at").alias("updated_at"), "received_at")
@@ -245,8 +248,11 @@ def evaluate_mutations(catalogue: DataFrame, changes: DataFrame) -> DataFrame:
     sets = (F.when(F.col("src") == 0, F.lit(True)).when(valid_create, F.lit(True))
             .when(F.col("op") == "delete", F.lit(False)))
     rows = rows.withColumn("_sets", sets)
-    scanned = running_latest(rows, ["song_id"], change_order(F.col("src")), _scan_bucket(),
-                             {"_present_before": (F.col("_sets").isNotNull(), F.col("_sets"))})
+    order = change_order(F.col("src"))
+    latest = {"_present_before": (F.col("_sets").isNotNull(), F.col("_sets"))}
+    if "like" in ops:
+        latest["_life"] = (F.col("op") == "delete", order)
+    scanned = running_latest(rows, ["song_id"], order, _scan_bucket(), latest)
     before = F.coalesce(F.col("_present_before"), F.lit(False))
     accepted = (F.when(F.col("src") == 0, F.lit(True))
                 .when(F.col("op") == "create", valid_create & ~before)
@@ -287,6 +293,29 @@ def final_catalogue(evaluated: DataFrame) -> DataFrame:
     return agg.filter("_present").select(*CATALOGUE_COLUMNS)
 
 
+def items_after(evaluated: DataFrame) -> DataFrame:
+    """Every song of ``evaluated`` after its accepted changes: the catalogue's
+    columns, whether it is ``present``, and whether any change was accepted.
+
+    A like adds one to the song's likes and sets its update stamp. Likes are
+    counted between two deletes of a song, and the count after the last one is
+    its own, so a song that was deleted and created again starts at 0."""
+    o, liked = change_order(F.col("src")), F.col("op") == "like"
+    rows = evaluated.filter("accepted")
+    if "_life" not in rows.columns:
+        rows = rows.withColumn("_life", F.lit(0))
+    cands = _item_candidates(o)
+    cands["updated_at"] = (cands["updated_at"][0] | liked, F.col("updated_at"))
+    lives = rows.groupBy("song_id", "_life").agg(
+        latest_of(F.col("_sets").isNotNull(), F.col("_sets"), o).alias("present"),
+        *[latest_of(cond, val, o).alias(n) for n, (cond, val) in cands.items()],
+        F.count_if(liked).alias("liked"), F.count_if(F.col("src") == 1).alias("n"))
+    last = F.max(F.struct("_life", "present", "liked", *CATALOGUE_COLUMNS[1:])).alias("i")
+    return lives.groupBy("song_id").agg(last, (F.sum("n") > 0).alias("changed")).select(
+        "song_id", *[(F.col("i.likes") + F.col("i.liked")).cast("int").alias(c) if c == "likes" else f"i.{c}"
+                     for c in CATALOGUE_COLUMNS[1:]], "i.present", "changed")
+
+
 def apply_mutations(catalogue: DataFrame, changes: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Apply conditional mutations and write a new snapshot and the rejected
     changes under ``out_dir`` (a new folder; the input is never
@@ -332,6 +361,16 @@ def song_change_feed(spark: SparkSession, base_dir: str, out_dir: str | None = N
     return run_change_feed(_t(spark, base_dir, "song_catalog"), stream_table(spark, base_dir, "song_changes"), out_dir)
 
 
+def maintain_song_catalog(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The stored catalogue after the stream of creates, updates, deletes and
+    likes; each batch writes only the songs it changed."""
+    from strata.streaming.songs import StoredCatalogue
+    stored = StoredCatalogue(spark, out_dir or scratch_path(spark, "song-catalogue"))
+    stored.create(_t(spark, base_dir, "song_catalog"))
+    stored.follow(stream_table(spark, base_dir, "song_changes"), ops=[*MUTATING_OPS, "like"])
+    return stored.read()
+
+
 # Reference SQL (DuckDB) stating the same results, used by the tests.
 
 _DISTINCT_CHANGES = "(SELECT DISTINCT * FROM song_changes)"

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from oracle import assert_same, duck, rows_of_spark
 from strata.plans import songs
+from strata.streaming.songs import StoredCatalogue
 
 SQL_CASES = [
     ("put_songs", songs.put_songs, songs.PUT_SONGS_SQL),
@@ -32,16 +33,18 @@ def _present(v):
     return v is not None and v != ""
 
 
-def replay(catalogue, changes):
-    """Apply changes one at a time to a dict, the obvious way."""
+def replay(catalogue, changes, likes=False):
+    """Apply changes one at a time to a dict, the obvious way; likes only if asked to."""
     state = {r["song_id"]: dict(r) for r in catalogue}
     seen, feed, rejected = set(), [], []
     ordered = sorted({c["change_id"]: c for c in changes}.values(), key=lambda c: (c["received_at"], c["change_id"]))
     for c in ordered:
+        k = c["song_id"]
+        if likes and c["op"] == "like" and k in state:
+            state[k] |= {"likes": state[k]["likes"] + 1, "updated_at": c["changed_at"]}
         if c["op"] not in ("create", "update", "delete") or c["change_id"] in seen:
             continue
         seen.add(c["change_id"])
-        k = c["song_id"]
         if c["op"] == "create":
             if k not in state and all(_present(c[f]) for f in ("title", "file_path", "owner")):
                 state[k] = {"song_id": k, "title": c["title"], "description": c["description"],
@@ -108,6 +111,38 @@ def test_song_change_feed_equals_replay(spark, sf001, replayed, tmp_path):
     assert again.count() == len(want)
 
 
+@pytest.mark.parametrize("tables, files", [("sf001", 1), ("odd_dir", 1), ("odd_dir", 4)])
+def test_stored_catalogue_equals_replay_however_the_stream_is_cut(spark, request, tmp_path, tables, files):
+    base = request.getfixturevalue(tables)
+    catalogue = spark.read.parquet(f"{base}/song_catalog.parquet")
+    changes = spark.read.parquet(f"{base}/song_changes.parquet")
+    rows = sorted(changes.collect(), key=lambda r: (r.received_at, r.change_id))
+    log, stored = tmp_path / "log", StoredCatalogue(spark, str(tmp_path / "catalogue"))
+    stored.create(catalogue)
+    whole = [f for f in (tmp_path / "catalogue").rglob("*.parquet")]
+    for i in range(files):  # one batch each; every batch repeats some rows of the one before
+        part = rows[max(0, i * len(rows) // files - 50):(i + 1) * len(rows) // files]
+        spark.createDataFrame(part, changes.schema).coalesce(1).write.mode("append").parquet(str(log))
+        stored.follow(spark.readStream.schema(changes.schema).parquet(str(log)), ops=["create", "update", "delete", "like"])
+        assert stored.commits()[-1][0] == i + 1
+    state, _, _ = replay([r.asDict() for r in catalogue.collect()], [r.asDict() for r in rows], likes=True)
+    assert {r["song_id"]: r.asDict() for r in stored.read().collect()} == state
+    stored.apply(changes, ops=["create", "update", "delete", "like"])  # a replay of everything
+    assert len(stored.commits()) == files + 1 and all(f.exists() for f in whole)
+    stored.compact()
+    assert {r["song_id"]: r.asDict() for r in stored.read().collect()} == state
+
+
+def test_a_batch_writes_only_changed_songs(spark, sf0001, tmp_path):
+    catalogue = spark.read.parquet(f"{sf0001}/song_catalog.parquet")
+    change = spark.read.parquet(f"{sf0001}/song_changes.parquet").join(catalogue.select("song_id"), "song_id").where("op = 'like'").limit(1)
+    stored = StoredCatalogue(spark, str(tmp_path))
+    stored.create(catalogue)
+    stored.apply(change.select(*spark.read.parquet(f"{sf0001}/song_changes.parquet").columns), ops=["like"])
+    assert spark.read.parquet(f"{stored.commits()[-1][1]}/items").count() == 1
+    assert stored.read().count() == catalogue.count()
+
+
 def test_mutations_on_odd_rows(spark, tmp_path):
     t = dt.datetime(2024, 1, 1)
     cat = spark.createDataFrame(
