@@ -10,11 +10,12 @@ data; applying it is a separate, per-row service call.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.filters import filter_contains
 from strata.operators.joins import remap_ids, resolve_references, sync_plan
+from strata.sources.tables import scan_table
 
 FINISHED = "_SUCCESSFUL"
 DELETED = "DELETE"
@@ -43,3 +44,21 @@ def dashboard_migration_sync_df(analyses: DataFrame, datasets: DataFrame, crossw
     return planned.select("analysis_id", "analysis_name", F.col("ref_no").cast("int").alias("ref_no"),
                           "dataset_id", "dataset_name", "source_data_source",
                           "target_data_source", F.col("target_data_source_mapped").alias("mapped"), "action")
+
+
+def dashboard_migration_sync(spark: SparkSession, base_dir: str, source: str = "test", target: str = "dev") -> DataFrame:
+    """Plan the migration of all finished dashboards from one environment of the
+    stored inventory to another. The owners' numbers come from the inventory
+    itself; data sources whose replacement is not named stay unmapped."""
+    assets = scan_table(spark, base_dir, "dashboard_asset")
+    owner = F.min(F.regexp_extract("asset_arn", ":([0-9]+):", 1))
+    owners = {r["environment"]: r["owner"] for r in
+              assets.where(F.col("environment").isin(source, target)).groupBy("environment").agg(owner.alias("owner")).collect()}
+    here = assets.where(F.col("environment") == source)
+    return dashboard_migration_sync_df(
+        here.where("kind = 'ANALYSIS'").select(F.col("asset_id").alias("analysis_id"), "name", "status", "dataset_arns"),
+        here.where("kind = 'DATASET'").select(F.col("asset_arn").alias("dataset_arn"), F.col("asset_id").alias("dataset_id"),
+                                              F.col("name").alias("dataset_name"), "data_source_arn"),
+        here.where("kind = 'DATASOURCE' AND target_id <> ''").select(F.col("asset_id").alias("src"), F.col("target_id").alias("dst")),
+        assets.where((F.col("environment") == target) & (F.col("kind") == "DATASET")).select(F.col("asset_id").alias("dataset_id")),
+        owners.get(source, ""), owners.get(target, ""))

@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.columns import pseudonymize, yes_no
@@ -31,9 +31,10 @@ def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return scan_table(spark, base_dir, name)
 
 
-def status_as_of(history: DataFrame, as_of: dt.date) -> DataFrame:
-    """The event in force per enrolment on ``as_of``: latest effective date,
-    then latest recording, then greatest history id."""
+def status_as_of(history: DataFrame, as_of: dt.date | Column) -> DataFrame:
+    """The event in force per enrolment on ``as_of`` (a date or a column that
+    gives each enrolment its own): latest effective date, then latest recording,
+    then greatest history id."""
     ev = history.filter(F.col("effective_date").isNotNull() & (F.col("effective_date") <= F.lit(as_of)))
     return (ev.groupBy("enrolment_id")
             .agg(F.max_by(F.struct("status", "effective_date"),

@@ -1,7 +1,9 @@
 """Dashboard migration planning against a plain-Python version."""
 
+import pytest
+
 from strata.operators.joins import remap_ids, resolve_references, sync_plan
-from strata.plans.dashboards import dashboard_migration_sync_df
+from strata.plans.dashboards import dashboard_migration_sync, dashboard_migration_sync_df
 
 SRC, TGT = "111111111111", "222222222222"
 
@@ -33,26 +35,26 @@ CROSSWALK = [("warehouse-dev", "warehouse-prod"), ("hr-dev", "hr-prod")]
 TARGET = [("people",), ("stale",)]
 
 
-def py_plan():
-    ds = {d[0]: d for d in DATASETS}
-    walk = dict(CROSSWALK)
-    target = {t[0] for t in TARGET}
+def py_plan(analyses=ANALYSES, datasets=DATASETS, crosswalk=CROSSWALK, targets=TARGET, src_owner=SRC, dst_owner=TGT):
+    ds = {d[0]: d for d in datasets}
+    walk = dict(crosswalk)
+    target = {t[0] for t in targets}
     out = []
-    for aid, name, status, refs in ANALYSES:
+    for aid, name, status, refs in analyses:
         if status is None or "_SUCCESSFUL" not in status or "DELETE" in status:
             continue
         seen, n = [], 0
-        for r in refs:
+        for r in refs or []:
             if r in ds and r not in seen:
                 seen.append(r)
         for n, r in enumerate(seen, 1):
             _, did, dname, src = ds[r]
-            moved = src.replace(SRC, TGT)
+            moved = (src or "").replace(src_owner, dst_owner)
             head, tail = moved[: moved.find("/") + 1], moved[moved.find("/") + 1:]
             dst = head + walk[tail] if tail in walk else None
             out.append((aid, name, n, did, dname, src, dst,
                         dst is not None, "update" if did in target else "create"))
-    return sorted(out)
+    return sorted(out, key=str)
 
 
 def test_plan_matches_python(spark):
@@ -61,10 +63,25 @@ def test_plan_matches_python(spark):
                                         "data_source_arn string")
     c = spark.createDataFrame(CROSSWALK, "src string, dst string")
     t = spark.createDataFrame(TARGET, "dataset_id string")
-    got = sorted(map(tuple, dashboard_migration_sync_df(a, d, c, t, SRC, TGT).collect()))
+    got = sorted(map(tuple, dashboard_migration_sync_df(a, d, c, t, SRC, TGT).collect()), key=str)
     assert got == py_plan()
 
 
+@pytest.mark.parametrize("tables", ["sf001", "odd_dir"])
+def test_plan_of_the_stored_inventory(spark, request, tables):
+    base = request.getfixturevalue(tables)
+    rows = spark.read.parquet(f"{base}/dashboard_asset.parquet").collect()
+    test = [r for r in rows if r.environment == "test"]
+    want = py_plan(
+        [(r.asset_id, r.name, r.status, r.dataset_arns) for r in test if r.kind == "ANALYSIS"],
+        [(r.asset_arn, r.asset_id, r.name, r.data_source_arn) for r in test if r.kind == "DATASET"],
+        [(r.asset_id, r.target_id) for r in test if r.kind == "DATASOURCE" and r.target_id],
+        [(r.asset_id,) for r in rows if r.environment == "dev" and r.kind == "DATASET"],
+        *[next(r.asset_arn.split(":")[3] for r in rows if r.environment == e) for e in ("test", "dev")])
+    assert sorted(map(tuple, dashboard_migration_sync(spark, base).collect()), key=str) == want
+    assert any("/" in r[5].split("/", 1)[1] and r[7] for r in want if r[5])  # an id that holds a slash was mapped
+
+
 def test_operators_edge_rows(spark):
     df = spark.createDataFrame([(1, ["b", "a", "b", None, "z"]), (2, None)], "id int, refs array<string>")
     dim = spark.createDataFrame([("a", 10), ("b", 20), ("b", 20)], "k string, v int")
