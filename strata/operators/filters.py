@@ -53,38 +53,22 @@ def overlaps_period(
     return df.filter(F.coalesce(cond, F.lit(False)))
 
 
-def params_frame(spark, params: Mapping[str, str]) -> DataFrame:
-    """A name-value parameter set as a two-column DataFrame."""
-    return spark.createDataFrame(
-        [(k, v) for k, v in params.items()], "param_name string, param_value string"
-    )
-
-
-def filter_by_params(
-    df: DataFrame,
-    params: DataFrame,
-    bindings: Mapping[str, tuple[str, str]],
-) -> DataFrame:
-    """Keep rows whose columns equal values held in a parameter set.
-
-    ``bindings`` maps a column of ``df`` to ``(param_name, spark_type)``. The
-    parameter set is pivoted to a single row (one column per bound name, NULL
-    when the name is absent, so it matches nothing), cast, and joined with a
-    broadcast: it is one row whatever the size of ``df``.
+def filter_by_params(df: DataFrame, params: Mapping[str, str] | DataFrame,
+                     bindings: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """Keep rows whose columns equal values held in a name-value parameter set.
+
+    ``params`` is a mapping or a table (param_name, param_value); ``bindings``
+    maps a column of ``df`` to ``(param_name, spark_type)``. The few bound values
+    are read first, so that the filters reach the scan. An unknown name matches
+    nothing; of values that repeat a name the greatest counts.
     """
-    names = sorted({p for p, _ in bindings.values()})
-    one_row = params.groupBy().agg(
-        *[
-            F.max(F.when(F.col("param_name") == n, F.col("param_value"))).alias(f"__p_{n}")
-            for n in names
-        ]
-    )
-    cond = None
-    for column, (pname, ptype) in bindings.items():
-        term = F.col(column) == F.col(f"__p_{pname}").cast(ptype)
-        cond = term if cond is None else (cond & term)
-    joined = df.join(F.broadcast(one_row), on=cond, how="left_semi")
-    return joined
+    if isinstance(params, DataFrame):
+        bound = params.where(F.col("param_name").isin([name for name, _ in bindings.values()]))
+        params = {r["param_name"]: r["value"] for r in
+                  bound.groupBy("param_name").agg(F.max("param_value").alias("value")).collect()}
+    for column, (name, kind) in bindings.items():
+        df = df.where(F.col(column) == F.lit(params.get(name)).try_cast(kind))
+    return df
 
 
 def filter_contains(df: DataFrame, col: str, include: str, exclude: str | None = None) -> DataFrame:

@@ -30,21 +30,20 @@ WORD_LIMIT = 300
 
 
 def messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct messages with their text's sort key."""
+    """Distinct messages."""
     return distinct_messages(scan_table(spark, base_dir, "conversations"))
 
 
 def distinct_messages(rows: DataFrame) -> DataFrame:
-    return rows.select("conv_id", "turn", "role", "text").dropDuplicates() \
-        .withColumn("text_key", F.coalesce(F.col("text"), F.lit("")))
+    return rows.select("conv_id", "turn", "role", "text").dropDuplicates()
 
 
 def _oldest_first() -> list[Column]:
-    return [F.col("turn").asc_nulls_first(), F.col("role").asc_nulls_first(), F.col("text_key").asc()]
+    return [F.col("turn").asc_nulls_first(), F.col("role").asc_nulls_first(), F.col("text").asc_nulls_first()]
 
 
 def _newest_first() -> list[Column]:
-    return [F.col("turn").desc_nulls_last(), F.col("role").desc_nulls_last(), F.col("text_key").desc()]
+    return [F.col("turn").desc_nulls_last(), F.col("role").desc_nulls_last(), F.col("text").desc_nulls_last()]
 
 
 def within_budget(msgs: DataFrame, cost: Column, budget: int) -> DataFrame:
@@ -63,7 +62,7 @@ def assemble_transcripts(spark: SparkSession, base_dir: str) -> DataFrame:
     line = F.concat(F.coalesce("role", F.lit("")), F.lit(": "), F.coalesce("text", F.lit("")))
     packed = m.groupBy("conv_id").agg(
         F.count(F.lit(1)).alias("n_messages"),
-        F.array_sort(F.collect_list(F.struct("turn", "role", "text_key", line.alias("line")))).alias("ms"))
+        F.array_sort(F.collect_list(F.struct("turn", "role", "text", line.alias("line")))).alias("ms"))
     return packed.select("conv_id", "n_messages",
                          F.array_join(F.transform("ms", lambda x: x["line"]), "\n").alias("transcript"))
 
@@ -98,11 +97,11 @@ def render_prompts(spark: SparkSession, base_dir: str, cost: int = MESSAGE_COST,
     """A retrieval prompt per conversation: the trimmed history before the
     latest user message, then that message as the question."""
     m = messages(spark, base_dir)
-    order = F.struct("turn", "role", "text_key")
+    order = F.struct("turn", "role", "text")
     question = (m.filter(F.col("role") == "user").groupBy("conv_id")
-                .agg(F.max_by(F.struct("turn", "role", "text_key", "text"), order).alias("q")))
-    before = m.join(question, "conv_id").filter(order < F.struct("q.turn", "q.role", "q.text_key"))
-    history = trim_history(before.select("conv_id", "turn", "role", "text", "text_key"), cost, budget)
+                .agg(F.max_by(F.struct("turn", "role", "text"), order).alias("q")))
+    before = m.join(question, "conv_id").filter(order < F.struct("q.turn", "q.role", "q.text"))
+    history = trim_history(before.select("conv_id", "turn", "role", "text"), cost, budget)
     hist = (history.groupBy("conv_id")
             .agg(F.array_sort(F.collect_list(F.struct("position", F.coalesce("text", F.lit("")).alias("t"))))
                  .alias("h")))
@@ -132,9 +131,9 @@ HISTORY_STATE = T.StructType([
 
 
 def _order_key(turn, role, text):
-    """Message order: a NULL turn or role sorts as the oldest, as in the
+    """Message order: a NULL turn, role or text sorts as the oldest, as in the
     batch jobs."""
-    return (turn is not None, turn if turn is not None else 0, role is not None, role or "", text or "")
+    return (turn is not None, turn if turn is not None else 0, role is not None, role or "", text is not None, text or "")
 
 
 def _history_updates(cost: int, budget: int):
@@ -210,9 +209,9 @@ def session_history_stream(spark: SparkSession, base_dir: str, out_dir: str | No
 # Reference SQL (DuckDB) stating the same results, used by the tests.
 
 _MSG = "(SELECT DISTINCT conv_id, turn, role, text FROM conversations)"
-# A NULL turn or role sorts as the oldest, in both directions.
-_ORD = "turn NULLS FIRST, role NULLS FIRST, coalesce(text, '')"
-_RORD = "turn DESC NULLS LAST, role DESC NULLS LAST, coalesce(text, '') DESC"
+# A NULL turn, role or text sorts as the oldest, in both directions.
+_ORD = "turn NULLS FIRST, role NULLS FIRST, text NULLS FIRST"
+_RORD = "turn DESC NULLS LAST, role DESC NULLS LAST, text DESC NULLS LAST"
 
 ASSEMBLE_TRANSCRIPTS_SQL = f"""
 SELECT conv_id, count(*), string_agg(coalesce(role, '') || ': ' || coalesce(text, ''), chr(10) ORDER BY {_ORD})

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from strata.functions.columns import flag_late, flag_provided, sha256_hex, yes_no
 from strata.operators.aggregates import audit_counts, span_by_key
-from strata.operators.filters import OPEN_END, active_at, filter_by_params, is_open, params_frame
+from strata.operators.filters import OPEN_END, active_at, filter_by_params, is_open
 from strata.operators.joins import calendar_bounds, current_org_name, latest_per_key
 from strata.session import cut_lineage, scratch_path, use_utc
+from strata.sources.commits import replace_snapshot
 from strata.sources.tables import scan_table
 
 # Low socio-economic postcodes used by default: '6000'..'6099' and '0800'..'0899'.
@@ -39,6 +40,11 @@ class CohortParams:
     postcodes: Sequence[str] = field(default=DEFAULT_POSTCODES)
     campus: str = "Main"
 
+    def parameter_set(self) -> dict[str, str]:
+        """The values that select the cohort, by name."""
+        return {"cohort_year": str(self.year), "cohort_period": self.period, "cohort_location": self.location,
+                "cohort_level": self.level, "cohort_status": "ADM"}
+
 
 class StudentRecords:
     """The student-record tables of one folder, each read lazily once.
@@ -91,17 +97,18 @@ def current_person_rows(person: DataFrame) -> DataFrame:
     return latest_per_key(person, ["student_id"], ["updated_at"]).select(*person.columns)
 
 
-def commencing_cohort_frame(rec: StudentRecords, p: CohortParams = CohortParams()) -> DataFrame:
-    """Cohort rows: one per qualifying course enrolment (17 columns)."""
-    params = params_frame(rec.spark, {"cohort_year": str(p.year), "cohort_period": p.period,
-                                      "cohort_status": "ADM"})
+def commencing_cohort_frame(rec: StudentRecords, p: CohortParams = CohortParams(),
+                            parameters: DataFrame | None = None) -> DataFrame:
+    """Cohort rows: one per qualifying course enrolment (17 columns). The values
+    that select them come from the table ``parameters`` (param_name, param_value)
+    if it is given, else from ``p``."""
+    chosen = p.parameter_set() if parameters is None else parameters
     enr = rec.enrolment
-    courses = enr.filter((F.col("parent_id") == F.col("enrolment_id")) & (F.col("location") == p.location))
-    courses = filter_by_params(courses, params, {
-        "year": ("cohort_year", "int"), "period": ("cohort_period", "string"),
+    courses = filter_by_params(enr.filter(F.col("parent_id") == F.col("enrolment_id")), chosen, {
+        "year": ("cohort_year", "int"), "period": ("cohort_period", "string"), "location": ("cohort_location", "string"),
         "status": ("cohort_status", "string")}).dropDuplicates(["enrolment_id"])
 
-    pkg = rec.package.filter(F.col("level") == p.level).dropDuplicates(["package_id", "version"]).select(
+    pkg = filter_by_params(rec.package, chosen, {"level": ("cohort_level", "string")}).dropDuplicates(["package_id", "version"]).select(
         "package_id", "version", "code", "owning_org",
         current_org_name(F.col("org_name"), F.col("org_expiry_date"), OPEN_END).alias("org_name"))
     bounds = calendar_bounds(rec.calendar)
@@ -131,21 +138,13 @@ def commencing_cohort_frame(rec: StudentRecords, p: CohortParams = CohortParams(
         "period_start", "period_end")
 
 
-def materialize(df: DataFrame, path: str, sort_keys: Sequence[str], partitions: int | None = None) -> DataFrame:
-    """Replace a stored snapshot in full, range-partitioned and sorted by
-    ``sort_keys`` so readers can skip row groups by key, then read it back."""
-    n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
-    (df.repartitionByRange(n, *sort_keys).sortWithinPartitions(*sort_keys)
-     .write.mode("overwrite").parquet(path))
-    return df.sparkSession.read.parquet(path)
-
-
-def commencing_cohort(spark: SparkSession, base_dir: str, params: CohortParams = CohortParams()) -> DataFrame:
-    """Select the commencing cohort and store it as a snapshot sorted by
-    student, replacing any previous snapshot in full."""
-    rec = StudentRecords(spark, base_dir)
-    cohort = commencing_cohort_frame(rec, params)
-    return materialize(cohort, scratch_path(spark, "commencing_cohort"), ["student_id"])
+def commencing_cohort(spark: SparkSession, base_dir: str, params: CohortParams = CohortParams(),
+                      parameters: DataFrame | None = None, snapshot_dir: str | None = None) -> DataFrame:
+    """Select the commencing cohort and store it in ``snapshot_dir`` as a
+    snapshot sorted by student, which takes the place of the previous one."""
+    cohort = commencing_cohort_frame(StudentRecords(spark, base_dir), params, parameters)
+    in_order = cohort.repartitionByRange("student_id").sortWithinPartitions("student_id")
+    return replace_snapshot(in_order, snapshot_dir or scratch_path(spark, "commencing_cohort"))
 
 
 # ---------------------------------------------------------------- features

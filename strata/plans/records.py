@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.columns import pseudonymize, yes_no
-from strata.operators.filters import OPEN_END, active_at, filter_by_params, overlaps_period, params_frame
+from strata.operators.filters import OPEN_END, active_at, filter_by_params, overlaps_period
 from strata.operators.joins import calendar_bounds, current_org_name, latest_per_key
 from strata.operators.tables import KeyedTable
 from strata.session import scratch_path, use_utc
@@ -142,9 +142,8 @@ def parameterized_enrolment_query(spark: SparkSession, base_dir: str,
     """Course enrolments selected by values held in a name-value parameter set."""
     if params is None:
         params = {"report_year": "2024", "report_period": "1", "report_status": "ADM"}
-    pset = params if isinstance(params, DataFrame) else params_frame(spark, params)
     courses = _t(spark, base_dir, "enrolment").filter(F.col("parent_id") == F.col("enrolment_id"))
-    return (filter_by_params(courses, pset, bindings).dropDuplicates(["enrolment_id"])
+    return (filter_by_params(courses, params, bindings).dropDuplicates(["enrolment_id"])
             .select("enrolment_id", "student_id", "package_id", "version", "location", "start_date"))
 
 

@@ -14,16 +14,15 @@ within a batch by ``received_at`` then ``change_id``, and batch after batch.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from strata.plans.songs import CATALOGUE_COLUMNS, MUTATING_OPS, change_images, evaluate_mutations, items_after
 from strata.session import cut_lineage
+from strata.sources.commits import add_commit, new_folder, read_commits
 
 
 @dataclass
@@ -34,24 +33,14 @@ class StoredCatalogue:
     path: str
 
     def commits(self) -> list[tuple[int, str, bool]]:
-        """(version, folder, whether it holds the whole catalogue) of all finished writes, in order."""
-        try:
-            rows = self.spark.read.parquet(f"{self.path}/commits").collect()
-        except AnalysisException as exc:
-            if "PATH_NOT_FOUND" in str(exc):
-                return []
-            raise
-        return sorted(tuple(r) for r in rows)
-
-    def _commit(self, version: int, folder: str, whole: bool) -> None:
-        row = self.spark.createDataFrame([(version, folder, whole)], "version int, folder string, whole boolean")
-        row.coalesce(1).write.mode("append").parquet(f"{self.path}/commits")
+        """(version, folder, whether it holds the whole catalogue) of all finished writes."""
+        return read_commits(self.spark, self.path)
 
     def _write_whole(self, catalogue: DataFrame, version: int) -> None:
-        folder = f"{self.path}/whole-{uuid.uuid4().hex[:12]}"
+        folder = new_folder(self.path, "whole")
         rows = catalogue.select(*CATALOGUE_COLUMNS, F.lit(True).alias("present"), F.lit(version).alias("version"))
         rows.write.parquet(f"{folder}/items")
-        self._commit(version, folder, True)
+        add_commit(self.spark, self.path, version, folder, True)
 
     def create(self, catalogue: DataFrame) -> None:
         """Store ``catalogue`` as the base, unless a base is stored already."""
@@ -86,14 +75,14 @@ class StoredCatalogue:
         fresh = cut_lineage(fresh)
         if fresh.isEmpty():
             return
-        version, folder = commits[-1][0] + 1, f"{self.path}/changes-{uuid.uuid4().hex[:12]}"
+        version, folder = commits[-1][0] + 1, new_folder(self.path, "changes")
         before = cut_lineage(self.read().join(fresh.select("song_id").distinct(), "song_id", "left_semi"))
         after = items_after(evaluate_mutations(before, fresh, ops))
         after.where("changed").drop("changed").withColumn("version", F.lit(version)).write.parquet(f"{folder}/items")
         fresh.select("change_id", "day").repartitionByRange("day", "change_id").sortWithinPartitions("day").write.parquet(f"{folder}/ids")
         if publish:
             change_images(before, fresh).write.parquet(f"{folder}/feed")
-        self._commit(version, folder, False)
+        add_commit(self.spark, self.path, version, folder, False)
 
     def feed(self) -> DataFrame | None:
         """All published item images, or None before the first batch."""
