@@ -2,17 +2,21 @@
 
 A fingerprint has 64 bits, eight bytes. Two fingerprints that differ in at
 most ``max_bits`` bits agree in at least ``8 - max_bits`` bytes at the same
-positions. The inverted index therefore lists each fingerprint under every set
-of that many positions with their bytes: a pair meets in a list exactly when
-its tally of shared positional bytes reaches the minimum. Lists under single
-bytes would hold a 256th of all fingerprints each; these hold at most those
-that differ in the remaining bytes, however large the corpus is.
+positions. An inverted index lists fingerprints by some of their bytes with their
+positions. Pairs that meet in a list are counted out: how many positional bytes
+do they share in all? Those that reach the guaranteed minimum are verified bit by
+bit.
+
+Lists of single bytes would hold a 256th of all fingerprints each. So the positions
+are dealt into ``max_bits + 2`` groups, and there is a list for each two groups:
+the differing bytes lie in ``max_bits`` groups at most, which leaves two whole.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations, repeat
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -67,6 +71,12 @@ def shared_bytes(difference: np.ndarray) -> np.ndarray:
     return (difference.view(np.uint8).reshape(-1, BYTES) == 0).sum(axis=1)
 
 
+def listed_positions(max_bits: int) -> list[tuple[int, ...]]:
+    """The sets of byte positions that fingerprints are listed by."""
+    groups = np.array_split(np.arange(BYTES), max_bits + 2)
+    return [tuple(np.concatenate(two).tolist()) for two in combinations(groups, 2)]
+
+
 def near_pairs(lists: np.ndarray, prints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions of all pairs in the same list that share enough positional
     bytes and differ in at most ``max_bits`` bits.
@@ -76,7 +86,8 @@ def near_pairs(lists: np.ndarray, prints: np.ndarray, max_bits: int) -> tuple[np
     list; in long lists each row looks up the fingerprints within reach instead.
     """
     sizes = np.bincount(lists)
-    reach = sum(len(list(combinations(range(8 * max_bits), k))) for k in range(1, max_bits + 1))
+    free_bits = 8 * (BYTES - min(map(len, listed_positions(max_bits))))
+    reach = sum(comb(free_bits, k) for k in range(1, max_bits + 1))
     left, right = [], []
     at = np.flatnonzero((sizes[lists] > 1) & (sizes[lists] <= reach))
     for step in range(1, reach):
@@ -121,7 +132,7 @@ def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
     """Links (a, b) between rows of ``prints`` (node long, simhash long, each
     fingerprint once) that join all fingerprints within ``max_bits`` bits: per
     list of the index, each row is linked to the first it is connected to."""
-    kept = [sum(0xFF << (8 * i) for i in c) for c in combinations(range(BYTES), BYTES - max_bits)]
+    kept = [sum(0xFF << (8 * i) for i in positions) for positions in listed_positions(max_bits)]
     signed = [m - (1 << 64) if m >> 63 else m for m in kept]
     slots = F.explode(F.array(*[F.struct(F.lit(i).alias("positions"), F.col("simhash").bitwiseAND(F.lit(m)).alias("shared"))
                                 for i, m in enumerate(signed)]))
