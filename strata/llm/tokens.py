@@ -57,8 +57,8 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class UnitEncoder:
-    """Encodes texts with a ``tokenizers`` file; special tokens' names in a
-    text count as ordinary text, and none are added.
+    """Encodes texts with a ``tokenizers`` file as the library does when it adds
+    no special tokens. Texts that name one themselves are encoded whole.
 
     ``units`` is the pattern of the text's independent units; the latest
     ``remembered`` of them are kept, or up to twice as many.
@@ -69,7 +69,7 @@ class UnitEncoder:
     def __init__(self, path: str, units: str, remembered: int = 900_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.named = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.split = re.compile(units).findall
         self.memory = Memory(remembered)
         self.model = self.tokenizer.model
@@ -117,7 +117,7 @@ class UnitEncoder:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text as unsigned 32-bit integers."""
-        if CONTROLS.search(text):
+        if CONTROLS.search(text) or any(name in text for name in self.named):
             return np.frombuffer(self.library_ids([text])[0], np.uint32)
         units = self.split(text)
         found = list(map(self.memory.young.get, units))

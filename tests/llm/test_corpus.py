@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from strata.llm import (exact_dedup, language, packed_ids, packing, pieces, prefix_hashes, quality, simhash, tokens, toxicity,
@@ -22,9 +23,10 @@ def docs(spark):
 
 @pytest.mark.parametrize("name, units", [("byte_bpe_50k.json", tokens.BYTE_LEVEL_UNITS), ("word_bpe_49k.json", tokens.WORD_UNITS)])
 def test_units_encode_like_whole_texts(name, units):
-    encoder = tokens.UnitEncoder(tokens.tokenizer_file(name), units)
-    for text in filter(None, TEXTS):
-        assert encoder.encode(text).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    encoder, library = tokens.UnitEncoder(tokens.tokenizer_file(name), units), Tokenizer.from_file(tokens.tokenizer_file(name))
+    named = [f"before {t.content} after{t.content}" for t in library.get_added_tokens_decoder().values()]
+    for text in [*filter(None, TEXTS), *named]:
+        assert encoder.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
 
 
 def test_pieces_match_the_library():
@@ -64,14 +66,15 @@ def test_simhash_counts_bits_by_definition():
     assert simhash.simhash(" \n") == 0
 
 
-def test_near_links_join_what_brute_force_joins(spark):
+@pytest.mark.parametrize("centres, copies", [(20, 15), (1, 700)])
+def test_near_links_join_what_brute_force_joins(spark, centres, copies):
     rng = np.random.default_rng(2)
-    centres = rng.integers(0, 2 ** 63, 20).tolist()
-    prints = sorted({int(c) ^ (1 << int(a)) ^ (1 << int(b)) for c in centres for a, b in rng.integers(0, 63, (15, 2))})
+    prints = sorted({int(c) ^ (1 << int(a)) ^ (1 << int(b)) for c in rng.integers(0, 2 ** 63, centres)
+                     for a, b in rng.integers(0, 63, (copies, 2))})
     root = list(range(len(prints)))
+    near = [[j for j, b in enumerate(prints) if (a ^ b).bit_count() <= 2] for a in prints]
     for _ in prints:
-        for i, a in enumerate(prints):
-            root[i] = min(root[j] for j, b in enumerate(prints) if (a ^ b).bit_count() <= 2)
+        root = [min(root[j] for j in near[i]) for i in range(len(prints))]
     frame = spark.createDataFrame(list(enumerate(prints)), "node long, simhash long")
     found = dict(tuple(r) for r in simhash.connected_components(simhash.near_links(frame, 2)).collect())
     assert [found.get(i, i) for i in range(len(prints))] == root
