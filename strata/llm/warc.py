@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.files import create_file, open_stream
 from strata.llm.frames import one_file_per_task, whole_text
-from strata.session import scratch_path
+from strata.session import cut_lineage, scratch_path
 from strata.sources.tables import scan_table
 
 #: Magic number of the skippable frame that holds a dictionary.
@@ -145,8 +145,9 @@ def mark_revisits(pages: DataFrame, min_revisit_bytes: int = 0) -> DataFrame:
     id; NULL for the page that is archived in full. Rows that repeat the
     largest id are all archived in full, as are pages without an id."""
     keyed = pages.withColumn("_digest", F.sha1("html"))
-    latest = (keyed.where(F.octet_length("html") >= min_revisit_bytes)
-              .groupBy("_digest").agg(F.max("page_id").alias("_latest")))
+    latest = cut_lineage(keyed.where(F.octet_length("html") >= min_revisit_bytes)
+                         .groupBy("_digest").agg(F.max("page_id").alias("_latest"), F.count("*").alias("_pages"))
+                         .where("_pages > 1").drop("_pages"))  # stored, so that the join can split a payload of many pages
     return (keyed.join(latest, "_digest", "left")
             .withColumn("refers_to", F.when(F.col("page_id") < F.col("_latest"), F.col("_latest")))
             .drop("_digest", "_latest"))
