@@ -94,18 +94,21 @@ class PrefixHashes:
         return low
 
     def sample(self, width: int) -> np.ndarray:
-        """The smallest distinct values, after spreading, of the hashes of all
-        spans of a width; a text shorter than a span counts as one."""
+        """The smallest values, after spreading, of the hashes of all spans of a
+        width, each numbered among its equals so that repeats count; a text shorter
+        than a span counts as one."""
         if not self.length:
             return np.zeros(0, np.uint32)
-        spread = ((self.spans(min(width, self.length)) * SPREAD) >> np.uint64(32)).astype(np.uint32)
-        taken = 4 * SAMPLE
-        while taken < len(spread):
-            some = np.unique(np.partition(spread, taken)[:taken])
-            if len(some) >= SAMPLE:
-                return some[:SAMPLE]
-            taken *= 4
-        return np.unique(spread)[:SAMPLE]
+        spread = np.sort(((self.spans(min(width, self.length)) * SPREAD) >> np.uint64(32)).astype(np.uint32))
+        same = spread[1:] == spread[:-1]
+        again = np.flatnonzero(same) + 1
+        if not len(again):
+            return spread[:SAMPLE]
+        firsts = np.concatenate([[0], np.flatnonzero(~same) + 1])
+        repeat = (again - firsts[np.searchsorted(firsts, again) - 1]).astype(np.uint64)
+        mixed = (spread[again] + (repeat << np.uint64(32))) * SPREAD
+        mixed = ((mixed ^ (mixed >> np.uint64(29))) * SPREAD >> np.uint64(32)).astype(np.uint32)
+        return np.unique(np.concatenate([spread[firsts[:SAMPLE]], np.sort(mixed)[:SAMPLE]]))[:SAMPLE]
 
     def fingerprint(self) -> str:
         """Length and hash of the whole text, then the samples of its spans by

@@ -134,6 +134,12 @@ def test_short_texts_stay_like_their_edited_copies(spark):
         assert abs(like(varied[:short], varied[:long]) - 2 * short / (short + long)) < 0.15
 
 
+def test_repetitive_texts_stay_like_their_edited_copies(spark):
+    rows = [(1, "again " * 500), (2, "x" * 3000), (3, "Other words, 1234 of them; none like it. " * 70), (4, "the end " * 300)]
+    for r in prefix_hashes.fingerprint_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        assert 0.6 < r.near_edited < 0.9 and r.near_next < 0.2, r.doc_id
+
+
 def test_packing_fills_without_gaps(docs):
     rows = packing.pack_documents(docs, tokens.tokenizer_file("word_bpe_49k.json"), 1, length=64).collect()
     for s in {r.sequence_id for r in rows}:
