@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from strata.operators.splits import exact_head_split
 from strata.session import cut_lineage, scratch_path
+from strata.sources.files import list_files
 from strata.sources.tables import scan_table
 
 MODES = ("yes", "no", "both")
@@ -158,7 +159,8 @@ def build_training_set(spark: SparkSession, base_dir: str, job: str = "lesion-se
     """Plan the 80/20 image set, flag colliding destinations and, given the
     folder the manifest's references resolve under, copy every image and
     mask to its key. The plan, the collisions and the copy counts per split
-    and kind are written under ``out_dir``; the plan is returned."""
+    and kind are written under ``out_dir``, as are the planned keys that have no
+    file afterwards; the plan is returned."""
     out_dir = out_dir or scratch_path(spark, "training-set")
     plan = cut_lineage(training_layout_plan(spark, base_dir, job, mode, prefix))
     plan.write.mode("overwrite").parquet(os.path.join(out_dir, "plan"))
@@ -168,4 +170,11 @@ def build_training_set(spark: SparkSession, base_dir: str, job: str = "lesion-se
         (copies.groupBy("split", "kind").agg(F.count(F.lit(1)).alias("planned"),
                                             F.count(F.when(F.col("copied"), 1)).alias("copied"))
          .write.mode("overwrite").parquet(os.path.join(out_dir, "copy_counts")))
+        missing_files(plan, spark, os.path.join(out_dir, "files")).write.mode("overwrite").parquet(os.path.join(out_dir, "missing"))
     return plan
+
+
+def missing_files(plan: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
+    """The planned keys that have no file in ``folder``, as listed from the folder itself."""
+    planned = plan.select(F.explode(F.array("image_key", "mask_key")).alias("key")).distinct()
+    return planned.join(list_files(spark, folder).select("key"), "key", "left_anti")

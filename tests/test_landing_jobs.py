@@ -1,13 +1,16 @@
 """Landing jobs against plain-Python versions over all stored files."""
 
+import csv
 import datetime as dt
 import json
+import re
 from collections import defaultdict
 
 import pytest
 
 from strata.operators.landing import document_records, parsed_documents
 from strata.plans import landing
+from strata.sources.files import stored_type_drift
 
 
 def wifi_records(spark, base):
@@ -42,3 +45,124 @@ def test_occupancy_reads_times_with_and_without_a_zone(spark):
     files = [("a", json.dumps(records)), ("again", json.dumps(records[:3])), ("cut short", '[{"device.mac": "x"')]
     found = landing.occupancy(document_records(parsed_documents(spark.createDataFrame(files, "path string, content string"))))
     assert [tuple(r) for r in found.collect()] == [("B", None, dt.datetime(2024, 3, 1, 10), 4)]
+
+
+def kind_of(value):
+    return {str: "string", bool: "boolean", int: "integer", float: "fractional", dict: "object", list: "array"}.get(type(value))
+
+
+def resolved(kinds):
+    if kinds and kinds <= {"integer", "fractional"}:
+        return "bigint" if kinds == {"integer"} else "double"
+    if len(kinds) == 1:
+        return "struct" if kinds == {"object"} else next(iter(kinds))
+    return "string" if kinds else "null"
+
+
+def rows(df):
+    return sorted(map(tuple, df.collect()), key=str)
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd_dir"])
+def test_field_profiles_and_names(spark, request, tables):
+    base = request.getfixturevalue(tables)
+    kinds = defaultdict(set)
+    for _, record in wifi_records(spark, base):
+        for field, value in record.items():
+            kinds[field] |= {kind_of(value)} - {None}
+    found = {r.field: (r.kinds, r.resolved_type) for r in landing.payload_type_conflicts(spark, base).collect()}
+    assert found == {f: (sorted(k), resolved(k)) for f, k in kinds.items()}
+    taken, names = defaultdict(int), {}
+    for field in sorted(kinds, key=str.encode):
+        clean = re.sub(r"[.&/\\:,\-()\s]", "_", field)
+        taken[clean.lower()] += 1
+        names[field] = clean if taken[clean.lower()] == 1 else f"{clean}_{taken[clean.lower()]}"
+    assert {r.source_name: r.column_name for r in landing.sanitize_column_names(spark, base).collect()} == names
+
+
+def declared_kind(values):
+    kinds = {kind_of(v) for v in values}
+    return "bigint" if kinds == {"integer"} else "double" if kinds <= {"integer", "fractional"} else "string"
+
+
+def converts(value, target):
+    if target == "string":
+        return True
+    if isinstance(value, (bool, dict, list)):
+        return False
+    if isinstance(value, str):
+        pattern = r"[+-]?\d+" if target == "bigint" else r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
+        return re.fullmatch(pattern, value.strip(" ")) is not None
+    return target == "double" or float(value).is_integer()
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd_dir"])
+def test_drift_and_conversion_of_files(spark, request, tables, tmp_path):
+    base = request.getfixturevalue(tables)
+    values, counts, failed = defaultdict(list), defaultdict(int), defaultdict(int)
+    for path, record in wifi_records(spark, base):
+        counts[path] += 1
+        for field, target in landing.WIFI_DECLARED_TYPES.items():
+            if record.get(field) is not None:
+                values[path, field].append(record[field])
+                failed[path] += not converts(record[field], target)
+    drift = sorted((p, f, declared_kind(v), landing.WIFI_DECLARED_TYPES[f]) for (p, f), v in values.items()
+                   if declared_kind(v) != landing.WIFI_DECLARED_TYPES[f])
+    assert rows(landing.partition_schema_drift(spark, base)) == drift != []
+    found = {r.path: (r.n_records, r.failed_casts) for r in landing.conform_partition_types(spark, base, str(tmp_path)).collect()}
+    assert {p: (n, failed[p]) for p, n in counts.items()} == {p: r for p, r in found.items() if r[0]}
+    stored = dict(spark.read.parquet(f"{tmp_path}/data").dtypes)
+    assert {stored[n] for n in ("eventId", "floorId", "rssi_dBm_")} == {"bigint"} and stored["band_GHz"] == "double"
+
+
+def test_drift_of_stored_partitions_is_read_from_their_footers(spark, tmp_path):
+    for n, schema in enumerate(["a long, b double, c string", "a string, b double", "a long, b long, other int"]):
+        spark.createDataFrame([], schema).coalesce(1).write.parquet(f"{tmp_path}/day={n}")
+    found = stored_type_drift(spark, str(tmp_path), {"a": "bigint", "b": "double", "c": "string"}).collect()
+    assert sorted((r["key"].split("/")[0], *r[1:]) for r in found) == [("day=1", "a", "string", "bigint"), ("day=2", "b", "bigint", "double")]
+
+
+def lead_lines(spark, base):
+    """(path, modified_at, header line, header, line number, fields) of every data line."""
+    for f in spark.read.parquet(f"{base}/landing_files.parquet").where("format = 'csv'").collect():
+        lines = re.split(r"\r\n|\n", f.content)
+        header = next(csv.reader([lines[0]]), [])
+        for number, line in enumerate(lines[1:], 2):
+            if line:
+                yield f.path, f.modified_at, lines[0], header, number, next(csv.reader([line]))
+
+
+def cell_problems(fields):
+    row = dict(zip(landing.LEAD_FIELDS, fields))
+    if not re.fullmatch(r"[+-]?\d+", row["id"].strip(" ")):
+        yield "id", "EX_INT", row["id"]
+    for field, allowed in landing.LEAD_ENUMS.items():
+        if row[field] not in allowed:
+            yield field, "EX_ENUM", row[field]
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd_dir"])
+def test_lead_files(spark, request, tables):
+    base = request.getfixturevalue(tables)
+    declared, read, problems, counts, latest = list(landing.LEAD_FIELDS), [], [], defaultdict(int), {}
+    for path, modified, header_line, header, number, fields in lead_lines(spark, base):
+        named = {n: v for n, v in reversed(list(zip(header, fields)))}
+        values = [named.get(n) or None for n in declared]
+        read.append((path, number, *values))
+        if values[0] and re.fullmatch(r"[+-]?\d+", values[0].strip()):
+            key = int(values[0])
+            latest[key] = max(latest.get(key, ()), (modified, path, number, tuple(map(str, values[1:])), values[1:]))
+        if header_line.split(",") == declared:
+            if len(fields) == len(declared):
+                found = [(path, number, *p) for p in cell_problems(fields)]
+                problems += found
+                counts[path] += len(found)
+            else:
+                counts[path] += 1
+    assert rows(landing.read_lead_csv(spark, base)) == sorted(read, key=str)
+    assert rows(landing.lead_value_problems(spark, base)) == sorted(problems, key=str) != []
+    assert rows(landing.latest_lead_rows(spark, base)) == sorted(((k, w[1], w[2], *w[4]) for k, w in latest.items()), key=str)
+    headers = {f.path: re.split(r"\r\n|\n", f.content)[0].split(",") == declared
+               for f in spark.read.parquet(f"{base}/landing_files.parquet").where("format = 'csv'").collect()}
+    want = [(p, ok, counts[p] if ok else 1, ok and not counts[p]) for p, ok in headers.items()]
+    assert rows(landing.validate_lead_files(spark, base)) == sorted(want, key=str)

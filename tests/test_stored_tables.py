@@ -53,6 +53,19 @@ def test_incremental_curation_keeps_new_fields_and_resumes(spark, tmp_path):
         assert sorted(map(tuple, got.select("eventId", "channel").collect()), key=str) == [("1", None), ("2", 11)]
 
 
+def test_incremental_curation_widens_fields_like_the_whole(spark, tmp_path):
+    contents = ['{"eventId": 1, "floor": "", "rssi(dBm)": -60, "band/GHz": 5}', '[{"rssi(dBm)": "weak", "floor": "2", "new": 1}, {"band/GHz": 2.4}]',
+                '{"new": "text", "location": {"x": 1}, "floor": null}', '{"cut short', '{"location": {"x": 1.5, "y": 2}}']
+    for i, content in enumerate(contents):
+        spark.createDataFrame([(f"f{i}.json", "json", content, dt.datetime(2024, 1, i + 1))],
+                              "path string, format string, content string, modified_at timestamp") \
+            .write.mode("append").parquet(f"{tmp_path}/landing_files.parquet")
+        so_far = landing.incremental_curation(spark, str(tmp_path), f"{tmp_path}/out")
+        whole = landing.curate_landing_files(spark, str(tmp_path))
+        assert so_far.schema == whole.schema and rows_of_spark(so_far) == rows_of_spark(whole)
+    assert {r.floor for r in whole.collect()} == {"", "2", None}
+
+
 def test_landing_returns_only_the_written_dates(spark, tmp_path):
     def export(day):
         rows = spark.createDataFrame([(day, dt.datetime(2024, 3, day, 12, tzinfo=dt.timezone.utc))],
