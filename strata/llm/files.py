@@ -8,16 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyarrow import fs
-
-
-def store_of(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system of ``uri`` and the path within it."""
-    if uri.startswith("file:"):
-        return fs.LocalFileSystem(), "/" + uri[len("file:"):].lstrip("/")
-    if "://" not in uri:
-        return fs.LocalFileSystem(), uri
-    return fs.FileSystem.from_uri(uri)
+from strata.sources.files import store_of
 
 
 def create_file(folder: str, suffix: str) -> tuple[str, object]:
