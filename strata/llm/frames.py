@@ -27,6 +27,14 @@ def one_file_per_task(spark: SparkSession, rows: list[tuple], schema: str) -> Da
     return spark.createDataFrame(rows, schema).repartition(max(1, len(rows)))
 
 
+def among_smallest(order: Column, rows: int, total: int) -> Column:
+    """A filter that of ``total`` rows lets through those with the ``rows``
+    smallest hashes ``order``, and about a fifth more. What passes has the same size
+    however many tasks read the table, unlike a sort with a limit, for which each
+    task sends that many rows."""
+    return order < min((1 << 63) - 1, int((1 << 64) * 1.2 * rows / max(1, total)) - (1 << 63))
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int,
                     max_chars: int, seed: int = 7) -> list[tuple[str, object]]:
     """At most ``per_class`` (text, label) pairs of each label value, for
@@ -40,8 +48,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     known = labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", F.col(label).alias("label"))
     order = F.xxhash64("doc_id", F.lit(seed))
     chosen = []
-    for value in sorted(r[0] for r in known.select("label").distinct().collect()):
-        chosen += known.where(F.col("label") == value).orderBy(order, "doc_id").limit(per_class).collect()
+    for value, total in sorted(tuple(r) for r in known.groupBy("label").count().collect()):
+        some = known.where((F.col("label") == value) & among_smallest(order, per_class, total)).withColumn("order", order).collect()
+        chosen += [(r.doc_id, r.label) for r in sorted(some, key=lambda r: (r.order, r.doc_id))[:per_class]]
     if not chosen:
         return []
     wanted = F.broadcast(spark.createDataFrame(chosen, known.schema).dropDuplicates(["doc_id"]))

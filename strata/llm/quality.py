@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.frames import id_remainder, whole_text
+from strata.llm.frames import among_smallest, id_remainder, whole_text
 from strata.session import cut_lineage
 from strata.sources.tables import scan_table
 
@@ -112,11 +112,11 @@ def logistic_fit(x: np.ndarray, y: np.ndarray, steps: int = 50) -> tuple[float,
     return float(w[0]), float(w[1])
 
 
-def fit_discriminant(described: DataFrame, shrinkage: float = 0.2, calibration_rows: int = 20_000) -> Discriminant | None:
+def fit_discriminant(described: DataFrame, shrinkage: float = 0.2, calibration_rows: int = 10_000) -> Discriminant | None:
     """Fit on the rows of ``described`` whose ``label`` is 0 or 1.
 
     Means and covariances cover all of them; each covariance is mixed with its
-    own diagonal by ``shrinkage``. The calibration uses at most
+    own diagonal by ``shrinkage``. The calibration uses about
     ``calibration_rows`` rows, those with the smallest hash of their id.
     Returns None unless both labels occur.
     """
@@ -129,8 +129,8 @@ def fit_discriminant(described: DataFrame, shrinkage: float = 0.2, calibration_r
         spread = np.diag(np.diag(c) + 1e-2)
         factors.append(np.linalg.cholesky((1 - shrinkage) * c + shrinkage * spread + 1e-6 * np.eye(len(c))))
     model = Discriminant(np.stack([moments[0][1], moments[1][1]]), np.stack(factors))
-    some = (described.where("label IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(calibration_rows)
-            .select("statistics", "label").collect())
+    few = among_smallest(F.xxhash64("doc_id"), calibration_rows, sum(n for n, _, _ in moments.values()))
+    some = described.where(F.col("label").isNotNull() & few).select("statistics", "label").collect()
     model.slope, model.offset = logistic_fit(model.difference(np.array([r.statistics for r in some])),
                                              np.array([float(r.label) for r in some]))
     return model
