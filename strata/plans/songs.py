@@ -190,15 +190,15 @@ def hourly_like_counts(spark: SparkSession, base_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("likes")))
 
 
-def approx_distinct_likers(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct likers per song and UTC day.
+def approx_distinct_likers(spark: SparkSession, base_dir: str, precision: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct likers per song and UTC day, with 2 to
+    the power of ``precision`` registers.
 
     Sketches merge map-side, so a song with millions of likers costs one
-    fixed-size sketch per task; small groups are counted exactly by the
-    sketch's sparse mode."""
+    sketch per task; the sketch of a song with few likers holds just these."""
     return (distinct_likes(spark, base_dir)
             .groupBy("song_id", F.to_date("changed_at").alias("like_date"))
-            .agg(F.approx_count_distinct("actor", rsd).alias("likers")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("actor", precision)).alias("likers")))
 
 
 def single_table_entities(spark: SparkSession, base_dir: str) -> DataFrame:
