@@ -2,10 +2,10 @@
 
 The kernel counts the subsequences of four characters that two strings share
 and weighs each by how far it is stretched, so an insult is still recognised
-with characters inserted or letters spaced out. Landmarks, fragments that mark
-toxic texts, span the space the machine works in (Nyström's method). Because the
-kernel is a sum over subsequences, the trained machine is one table of weights
-per subsequence, and a word is scored by adding up the entries it holds.
+with characters inserted or letters spaced out. The machine judges sentences. Each
+is described by how much of every landmark, a fragment that marks toxic texts, its
+best matching word holds (Nyström's method). A text is toxic if any of its sentences
+is, so their probabilities are combined.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.frames import id_remainder, labelled_sample, whole_text
-from strata.llm.quality import logistic_fit
 from strata.sources.tables import scan_table
 
 #: Characters in a subsequence, and what remains of its weight per character that it is stretched by.
@@ -31,7 +30,9 @@ ORDER, DECAY = 4, 0.5
 STRETCH, WINDOW = 9, 24
 #: Words of single characters in a row are also read as one word.
 SPACED_OUT = re.compile(r"(?<!\S)\S(?:\s\S){3,}(?!\S)")
-SENTENCE = re.compile(r"[^.!?\n]+[.!?\n]*")
+SENTENCE_END = re.compile(r"(?<=[.!?])\s+")
+#: A word that holds a smaller share of a landmark is taken to hold nothing of it.
+LEAST_SHARE = 0.5
 
 
 @lru_cache(maxsize=None)
@@ -60,18 +61,25 @@ def letters(word: str) -> str:
     return word if word.isalnum() else "".join(filter(str.isalnum, word))
 
 
-class Alphabet:
-    """Numbers for the characters of the landmarks; all others are 0."""
+class Landmarks:
+    """Fragments of words, and how much of each other words hold."""
 
-    def __init__(self, landmarks: list[str]):
-        self.letters = sorted(set("".join(landmarks)) | {" "})
-        self.size = len(self.letters) + 1
-        self.translate = dict(zip(map(ord, self.letters), range(1, self.size)))
+    def __init__(self, fragments: list[str]):
+        letters_used = sorted(set("".join(fragments)) | {" "})
+        self.size = len(letters_used) + 1  # characters of no landmark are number 0
+        self.translate = dict(zip(map(ord, letters_used), range(1, self.size)))
+        profiles = list(map(self.profile, fragments))
+        self.numbers = np.unique(np.concatenate([n for n, _ in profiles]))
+        self.shares = np.zeros((len(self.numbers), len(fragments)), np.float32)
+        for m, (numbers, weight) in enumerate(profiles):
+            self.shares[np.searchsorted(self.numbers, numbers), m] = weight
+        self.most = np.zeros(self.size ** ORDER, np.float32)
+        self.most[self.numbers] = self.shares.max(axis=1)
 
     def subsequences(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of the subsequences of equally long words, and their weights.
         A word is read with a space on either side. Subsequences with a character
-        outside the alphabet are number 0."""
+        of no landmark are number 0."""
         codes = np.array([[self.translate.get(ord(c), 0) for c in f" {w} "] for w in words], np.int64)
         at, weight = subsequences(codes.shape[1])
         numbers, known = np.zeros((len(words), len(weight)), np.int64), True
@@ -80,95 +88,132 @@ class Alphabet:
             known = known & (codes[:, one] > 0)
         return numbers * known, weight
 
-    def profile(self, fragment: str) -> np.ndarray:
-        """The kernel's feature vector of a landmark, scaled to length 1."""
+    def profile(self, fragment: str) -> tuple[np.ndarray, np.ndarray]:
+        """The subsequences of a landmark and their weights, scaled so that the
+        landmark's kernel with itself is 1."""
         inner = fragment.strip()
         numbers, weight = self.subsequences([inner])
         at, _ = subsequences(len(inner) + 2)
         outside = (at[0] == 0) & (fragment[0] != " ") | (at[-1] == len(inner) + 1) & (fragment[-1] != " ")
-        numbers = np.where(outside, 0, numbers)
-        found = np.bincount(numbers[0], weight, minlength=self.size ** ORDER)
-        found[0] = 0
-        return (found / np.linalg.norm(found)).astype(np.float32)
-
-
-def add_up(alphabet: Alphabet, table: np.ndarray, words: list[str], at_once: int = 500) -> np.ndarray:
-    """The weighted sum of the table's entries for the subsequences of each word.
-    Only letters and digits count, so marks put between letters change nothing."""
-    found = np.zeros((len(words), *table.shape[1:]), np.float32)
-    words = list(map(letters, words))
-    lengths = np.fromiter(map(len, words), np.int64, len(words))
-    for length in np.unique(lengths):
-        same = np.flatnonzero(lengths == length)
-        for part in np.array_split(same, -(-len(same) // at_once)):
-            ids, weight = alphabet.subsequences([words[i] for i in part])
-            found[part] = np.tensordot(table[ids], weight, (1, 0)) if table.ndim == 1 else np.stack(
-                [table[ids, m] @ weight for m in range(table.shape[1])], axis=1)
-    return found
+        numbers, place = np.unique(np.where(outside, 0, numbers[0]), return_inverse=True)
+        found = np.bincount(place, weight) * (numbers > 0)
+        return numbers[numbers > 0], (found / (found @ found))[numbers > 0]
+
+    def held(self, words: list[str], at_once: int = 500) -> dict[int, np.ndarray]:
+        """The share of every landmark that a word holds, at most 1, by the word's
+        place in the list. Words that hold too little of all of them are left out.
+        Only letters and digits count, so marks put between letters change nothing."""
+        words = list(map(letters, words))
+        lengths, found = np.fromiter(map(len, words), np.int64, len(words)), {}
+        for length in np.unique(lengths):
+            same = np.flatnonzero(lengths == length)
+            for part in np.array_split(same, -(-len(same) // at_once)):
+                numbers, weight = self.subsequences([words[i] for i in part])
+                likely = np.flatnonzero(self.most[numbers] @ weight >= LEAST_SHARE)
+                for i, own in zip(part[likely], numbers[likely]):
+                    at = np.flatnonzero(self.most[own])
+                    share = weight[at] @ self.shares[np.searchsorted(self.numbers, own[at])]
+                    if share.max() >= LEAST_SHARE:
+                        found[int(i)] = np.where(share < LEAST_SHARE, 0, np.minimum(share, 1))
+        return found
 
 
 @dataclass
 class ToxicityModel:
-    """The weights of all subsequences, and the calibration of a text's strongest span."""
+    """The weight of every landmark, and the curve from a sentence's strength to its probability."""
 
-    alphabet: Alphabet
-    table: np.ndarray
-    slope: float
-    offset: float
+    landmarks: Landmarks
+    weights: np.ndarray
+    slope: float = 1.0
+    offset: float = 0.0
     remembered: int = 400_000
-    known: dict[str, float] = field(default_factory=dict)
+    known: dict[str, np.ndarray | None] = field(default_factory=dict)
 
-    def strongest(self, texts: list[str]) -> list[tuple[float, str | None]]:
-        """For each text the strength of its strongest span, and that span."""
+    def sentences(self, texts: list[str]) -> list[list[dict[str, np.ndarray]]]:
+        """For each text its sentences with signs of toxicity, each as the spans
+        that hold something of a landmark, with the shares they hold."""
         parts = [set(spans(t)) for t in texts]
         if len(self.known) > self.remembered:
             self.known.clear()
         new = list(set().union(*(p.difference(self.known) for p in parts)))
-        if new:
-            self.known.update(zip(new, add_up(self.alphabet, self.table, new).tolist()))
-        of = self.known.__getitem__
-        return [(of(best), best) if (best := max(sorted(p) if len(p) < 9 else p, key=of, default=None)) is not None else (0.0, None)
-                for p in parts]
-
-    def probability(self, strength: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * strength + self.offset, -30, 30)))
-
+        held = self.landmarks.held(new)
+        self.known.update((w, held.get(i)) for i, w in enumerate(new))
+        found = []
+        for text, part in zip(texts, parts):
+            signs = {w: share for w in part if (share := self.known[w]) is not None}
+            inside = [{w: signs[w] for w in spans(s) if w in signs} for s in SENTENCE_END.split(text)] if signs else []
+            found.append([s for s in inside if s])
+        return found
+
+    def judged(self, texts: list[str]) -> list[tuple[float, str | None]]:
+        """For each text the probability that it is toxic, which is that any of its
+        sentences is, and the span that speaks for it most. Without any sign of
+        toxicity they are 0 and None."""
+        found = []
+        for inside in self.sentences(texts):
+            signs = {w: share for s in inside for w, share in s.items()}
+            span = max(sorted(signs), key=lambda w: float(signs[w] @ self.weights), default=None)
+            strength = np.array([described(s) @ self.weights for s in inside])
+            found.append((float(1 - np.exp(-toxic_odds(strength, self.slope, self.offset).sum())), span))
+        return found
+
+
+def toxic_odds(strength: np.ndarray, slope: float, offset: float) -> np.ndarray:
+    """Minus the logarithm of the probability that a sentence of this strength is clean."""
+    return np.logaddexp(0, slope * (strength - offset))
+
+
+def described(sentence: dict[str, np.ndarray]) -> np.ndarray:
+    """The largest share of each landmark that a span of the sentence holds."""
+    return np.max(list(sentence.values()), axis=0)
+
+
+def fragment_counts(words: dict[str, int], width: int, within: set[str] | None = None) -> Counter[str]:
+    """How often fragments of this width occur in words that occur so often
+    themselves; only fragments whose shorter parts are ``within`` a set count."""
+    found: Counter[str] = Counter()
+    for word, times in words.items():
+        bordered = f" {word} "
+        for f in {bordered[i:i + width] for i in range(len(bordered) - width + 1)}:
+            if within is None or f[:-1] in within and f[1:] in within:
+                found[f] += times
+    return found
 
-def choose_landmarks(toxic: list[set[str]], clean: set[str], most: int, widths: range = range(4, 10)) -> list[str]:
-    """Fragments of words that mark toxic texts and hardly occur in clean ones,
-    each chosen for the words that the ones before it leave unexplained. Longer
-    fragments are only counted if their parts are frequent."""
-    least = max(2, len(toxic) // 100)
 
-    def fragments(words: set[str], width: int, within: set[str] | None) -> set[str]:
-        found = {f[i:i + width] for w in words for f in (f" {w} ",) for i in range(len(f) - width + 1)}
-        return found if within is None else {f for f in found if f[:-1] in within and f[1:] in within}
+def choose_landmarks(toxic: list[set[str]], clean: list[set[str]], most: int, lift: float = 10.0,
+                     widths: range = range(4, 10)) -> list[str]:
+    """Fragments that mark toxic texts, given as the words of each text.
 
+    The toxic texts are split in two, and a fragment has to be ``lift`` times as
+    frequent as in clean texts in either half, so none is chosen for what happens to
+    repeat in a few texts. Each is taken for the words that the ones before it
+    leave unexplained.
+    """
+    in_clean = Counter(w for words in clean for w in words)
     own, seen = [], set()
     for words in toxic:
-        words = words - clean
-        if len(words) < 10 or 2 * len(words & seen) <= len(words):  # else a copy of an earlier text
+        rare = words - in_clean.keys()
+        if len(rare) < 10 or 3 * len(rare & seen) <= len(rare):  # else it shares passages with an earlier text
             own.append(words)
-        seen |= words
-    marking, frequent = {}, None
+        seen |= rare
+    halves = [Counter(w for words in own[h::2] for w in words) for h in (0, 1)]
+    least, marks, within = max(2, len(own) // 100), set(), None
     for width in widths:
-        counts = Counter(f for words in own for f in fragments(words, width, frequent))
-        counts = {f: n for f, n in counts.items() if n >= least}
-        frequent, in_clean = set(counts), Counter()
-        for w in clean:
-            in_clean.update(f for f in fragments({w}, width, None) if f in counts)
-        marking |= {f: set() for f, n in counts.items() if in_clean[f] * 20 <= n}
+        first, second, usual = (fragment_counts(words, width, within) for words in (*halves, in_clean))
+        within = {f for f, n in first.items() if n >= least and second[f] >= least}
+        marks |= {f for f in within if 2 * min(first[f], second[f]) / len(own) >= lift * (usual[f] + 1) / len(clean)}
+    marking: dict[str, set[tuple[int, str]]] = {f: set() for f in marks}
     for number, words in enumerate(own):
-        for w in words:
+        for word in words:
             for width in widths:
-                for f in fragments({w}, width, None) & marking.keys():
-                    marking[f].add((number, w))
+                for f in fragment_counts({word: 1}, width).keys() & marks:
+                    marking[f].add((number, word))
     chosen: list[str] = []
     while marking and len(chosen) < most:
         best = max(marking, key=lambda f: (len(marking[f]) * len(f), f))
         gained = marking[best]
         chosen.append(best)
-        marking = {f: left for f, h in marking.items() if len(left := h - gained) >= least}
+        marking = {f: left for f, h in marking.items() if len(left := h - gained) >= max(4, len(own) // 20)}
     return chosen
 
 
@@ -178,83 +223,89 @@ def insert(word: str, rng: np.random.Generator) -> str:
     return word[:at] + chr(int(rng.integers(ord("a"), ord("z") + 1))) + word[at:]
 
 
-def linear_svm(x: np.ndarray, y: np.ndarray, cost: float = 100.0, steps: int = 50) -> np.ndarray:
+def linear_svm(x: np.ndarray, y: np.ndarray, weight: np.ndarray, cost: float = 100.0, steps: int = 50) -> np.ndarray:
     """Weights and, last, the bias of a support vector machine with squared
-    hinge loss, by Newton's method."""
+    hinge loss, by Newton's method. Rows count by their ``weight``."""
     x = np.hstack([x, np.ones((len(x), 1))])
     w = np.zeros(x.shape[1])
     for _ in range(steps):
         inside = y * (x @ w) < 1
-        a = x[inside]
-        new = np.linalg.solve(np.eye(len(w)) + 2 * cost * a.T @ a, 2 * cost * a.T @ y[inside])
+        a, weighted = x[inside], x[inside].T * weight[inside]
+        new = np.linalg.solve(np.eye(len(w)) + 2 * cost * weighted @ a, 2 * cost * weighted @ y[inside])
         if np.allclose(new, w, atol=1e-6):
             break
         w = new
     return w
 
 
-def train_toxicity_model(sample: list[tuple[str, int]], landmarks: int = 32, rounds: int = 4) -> ToxicityModel | None:
+def calibrate(inside: list[np.ndarray], truth: np.ndarray) -> tuple[float, float]:
+    """The slope and offset with which the strengths of the texts' sentences
+    explain best which texts are toxic."""
+    some = [(s, y) for s, y in zip(inside, truth) if len(s)]
+    strength, toxic = np.concatenate([s for s, _ in some]), np.array([y for _, y in some])
+    starts = np.cumsum([0] + [len(s) for s, _ in some[:-1]])
+
+    def loss(curve: tuple[float, float]) -> float:
+        odds = np.add.reduceat(toxic_odds(strength, *curve), starts)
+        return float(np.where(toxic, -np.log(-np.expm1(-odds) + 1e-3), odds).sum())
+
+    return min(((slope, offset) for slope in np.geomspace(0.5, 64, 22) for offset in np.linspace(-1, 3, 41)), key=loss)
+
+
+def train_toxicity_model(sample: list[tuple[str, int]], landmarks: int = 32, share: float = 0.1) -> ToxicityModel | None:
     """Fit to (text, 0 or 1) pairs.
 
-    Training is on single words and spans, pooled over the sentences of a text,
-    since a toxic text may hold a single toxic word. Toxic examples are those
-    with a marking fragment that no clean text has; clean ones are the strongest
-    of each clean text, chosen anew in every round. Returns None if either label
-    or any marking fragment is missing.
+    Training is on sentences, which take the label of their text; of toxic texts
+    only those that hold most of a landmark count, together ``share`` as much as one
+    clean sentence, so that words of clean texts weigh little. Each is learned a second time with a letter inserted into every span.
+    Returns None if either label or any marking fragment is missing.
     """
-    if {y for _, y in sample} != {0, 1}:
+    truth = np.array([y for _, y in sample], bool)
+    if truth.all() or not truth.any():
         return None
-    place: dict[str, int] = {}
-    inside = [np.unique([place.setdefault(letters(w), len(place)) for s in SENTENCE.finditer(text) for w in spans(s[0])]).astype(int)
-              for text, _ in sample]
-    words, truth = list(place), np.array([1.0 if y else -1.0 for _, y in sample])
-    clean = np.unique(np.concatenate([s for s, y in zip(inside, truth) if y < 0]))
-    chosen = choose_landmarks([{words[i] for i in s} for s, y in zip(inside, truth) if y > 0], {words[i] for i in clean}, landmarks)
+    words = [set(map(letters, spans(text))) for text, _ in sample]
+    chosen = choose_landmarks([w for w, y in zip(words, truth) if y], [w for w, y in zip(words, truth) if not y], landmarks)
     if not chosen:
         return None
-    alphabet = Alphabet(chosen)
-    profiles = np.stack([alphabet.profile(m) for m in chosen], axis=1)
-    size, axes = np.linalg.eigh(profiles.T @ profiles)
-    axes = axes[:, size > 1e-3] / np.sqrt(size[size > 1e-3])
-    table = (profiles @ axes).astype(np.float32)
-
-    space = add_up(alphabet, table, words)
-    strength = add_up(alphabet, profiles.max(axis=1), words)
-    toxic = np.setdiff1d([i for i, w in enumerate(words) if any(m in f" {w} " for m in chosen)], clean)
+    model = ToxicityModel(Landmarks(chosen), np.zeros(len(chosen)))
+    found = [s for i in range(0, len(sample), 200) for s in model.sentences([text for text, _ in sample[i:i + 200]])]
     rng = np.random.default_rng(3)
-    spoken = np.concatenate([space[toxic], add_up(alphabet, table, [insert(words[i], rng) for i in toxic])])
-    seen: set[int] = set()
-    for _ in range(rounds):
-        seen |= {int(s[strength[s].argmax()]) for s, y in zip(inside, truth) if y < 0 and len(s)}
-        x = np.concatenate([spoken, space[sorted(seen)]]).astype(float)
-        w = linear_svm(x, np.repeat([1.0, -1.0], [len(spoken), len(seen)]))
-        strength = space @ w[:-1]
-    weights = (table @ w[:-1]).astype(np.float32)
-    top = np.array([strength[s].max() if len(s) else 0.0 for s in inside])
-    alone = strength[toxic]  # a text may hold any toxic span as its only one
-    slope, offset = logistic_fit(np.concatenate([top, alone]), np.concatenate([truth > 0, np.ones(len(alone))]).astype(float))
-    return ToxicityModel(alphabet, weights, slope, offset)
+    rows, labels, weights = [np.zeros(len(chosen))], [-1.0], [1.0]  # a sentence without any sign is clean
+    for inside, toxic in zip(found, truth):
+        if toxic:
+            inside = [s for s in inside if described(s).max() >= 0.8]
+            altered = [model.landmarks.held([insert(letters(w), rng) for w in s]) for s in inside]
+            inside = inside + [s for s in altered if s]
+        rows += map(described, inside)
+        labels += [1.0 if toxic else -1.0] * len(inside)
+        weights += [share / max(1, len(inside)) if toxic else 1.0] * len(inside)
+    size, axes = np.linalg.eigh(model.landmarks.shares.T @ model.landmarks.shares)
+    axes = axes[:, size > 1e-3 * size[-1]] / np.sqrt(size[size > 1e-3 * size[-1]])
+    model.weights = axes @ linear_svm(np.array(rows) @ axes, np.array(labels), np.array(weights))[:-1]
+    model.slope, model.offset = calibrate([np.array([described(s) @ model.weights for s in inside]) for inside in found], truth)
+    model.known.clear()
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None, texts_at_once: int = 200) -> DataFrame:
     """(doc_id, score, span) of every row of ``docs``: the probability that its
     text is toxic, and the span that speaks for it most.
 
-    The whole text is read. A NULL or empty text has no span and the score of a
-    text without any sign of toxicity; without a model every score is 0.
+    The whole text is read, and each row is scored by its text alone: rows that repeat
+    an id or have none are scored like others, and further columns are ignored. NULL,
+    empty texts and those without any sign of toxicity score 0 and have no span, as all
+    texts do without a model. An empty table gives no rows.
     """
 
     def score(batches):
         for batch in batches:
-            texts = batch.column("text")
-            found = []
+            texts, found = batch.column("text"), []
             for i in range(0, len(texts), texts_at_once):
-                found += model.strongest(texts.slice(i, texts_at_once).to_pylist()) if model else [(0.0, None)] * len(
-                    texts.slice(i, texts_at_once))
-            strength = np.array([f[0] for f in found])
+                some = texts.slice(i, texts_at_once).to_pylist()
+                found += model.judged(some) if model else [(0.0, None)] * len(some)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(model.probability(strength) if model else strength),
-                 pa.array([f[1] for f in found], pa.string())], names=["doc_id", "score", "span"])
+                [batch.column("doc_id"), pa.array([f[0] for f in found], pa.float64()), pa.array([f[1] for f in found], pa.string())],
+                names=["doc_id", "score", "span"])
 
     return (docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
             .mapInArrow(score, "doc_id long, score double, span string"))

@@ -162,6 +162,28 @@ def test_classifiers_on_held_out_labels(spark):
     assert np.mean([r.lang_pred == truth[r.doc_id] for r in language.document_languages(spark, tables).collect() if r.held_out]) > 0.95
 
 
+def test_toxicity_learns_from_few_labels(spark):
+    """A few dozen toxic texts are enough to beat the answer that no text is toxic."""
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    labels = {r.doc_id: r.toxic for r in spark.read.parquet(os.path.join(tables, "labels.parquet")).collect()}
+    held = [(r.predicted, labels[r.doc_id]) for r in toxicity.document_toxicity(spark, tables).collect() if r.held_out and r.doc_id in labels]
+    assert np.mean([p == t for p, t in held]) > 0.93 > np.mean([t == 0 for _, t in held])
+
+
+def test_toxicity_of_altered_insults():
+    """All texts are made up for the test; so are the insults in them."""
+    rng = np.random.default_rng(2)
+    words = "river stone garden window morning letter bridge summer market teacher village quiet open green walk".split()
+    insults = ["zorkface", "blimhead", "quandle"]
+    clean = [" ".join(rng.choice(words, 30)) + ". " + " ".join(rng.choice(words, 9)) for _ in range(120)]
+    toxic = [f"{text}. You {insults[i % 3]} there." for i, text in enumerate(clean[60:])]
+    model = toxicity.train_toxicity_model([(t, 0) for t in clean[:60]] + [(t, 1) for t in toxic])
+    altered = [f"a {form} in the garden" for w in insults for form in (w, w.upper(), f"{w[:3]}x{w[3:]}", " ".join(w), ".".join(w))]
+    assert min(score for score, _ in model.judged(altered)) >= 0.3
+    assert max(score for score, _ in model.judged([*clean[60:], "", " ".join(clean) * 20])) < 0.3
+    assert toxicity.train_toxicity_model([(t, 0) for t in clean]) is None
+
+
 def test_empty_tables_and_missing_models(docs, spark, tmp_path):
     none = docs.limit(0)
     path = tokens.tokenizer_file("word_bpe_49k.json")
