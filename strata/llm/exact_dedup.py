@@ -15,8 +15,9 @@ from strata.llm.frames import whole_text
 from strata.session import cut_lineage
 from strata.sources.tables import scan_table
 
-#: Surviving groups are made known to the scan by one of so many numbers, which bounds what is broadcast.
-MARKS = 1 << 20
+#: Surviving groups are made known to the scan by one of so many bits. That bounds what is broadcast to 16 MB, and
+#: texts are spared the full hash as long as there are fewer groups than bits.
+MARKS = 1 << 27
 
 
 def normalised(column: str) -> Column:
@@ -24,18 +25,18 @@ def normalised(column: str) -> Column:
     return F.regexp_replace(whole_text(column), r"[\x20\x09-\x0D]+", " ")
 
 
-def outlined(docs: DataFrame, prefix_chars: int) -> tuple[DataFrame, DataFrame]:
-    """``docs`` with the normalised text ``t`` and its ``mark``, and the marks of
-    all texts that share their length and beginning with another."""
-    text = normalised("text")
-    outlines = docs.select(text.alias("t")).select(F.octet_length("t").alias("length"),
-                                                   F.xxhash64(F.substring("t", 1, prefix_chars)).alias("prefix"))
-    mark = F.pmod(F.xxhash64("length", "prefix"), F.lit(MARKS))
-    marks = outlines.groupBy("length", "prefix").count().where("count > 1").select(mark.alias("mark")).distinct()
-    marked = (docs.select("doc_id", text.alias("t"))
-              .withColumns({"length": F.octet_length("t"), "prefix": F.xxhash64(F.substring("t", 1, prefix_chars))})
-              .withColumn("mark", mark))
-    return marked, marks
+def outlined(docs: DataFrame, prefix_chars: int) -> DataFrame:
+    """``docs`` as ``doc_id`` and normalised text ``t``, with ``shared``: whether
+    another text may have the same length and beginning."""
+    outline = {"length": F.octet_length("t"), "prefix": F.xxhash64(F.substring("t", 1, prefix_chars))}
+    mark = 1 + F.pmod(F.xxhash64("length", "prefix"), F.lit(MARKS))
+    bucket, place = F.bitmap_bucket_number(mark).alias("bucket"), F.bitmap_bit_position(mark)
+    texts = docs.select("doc_id", normalised("text").alias("t")).withColumns(outline)
+    marks = (texts.groupBy("length", "prefix").count().where("count > 1")
+             .select(bucket, place.alias("place")).groupBy("bucket").agg(F.bitmap_construct_agg("place").alias("bits")))
+    byte = F.conv(F.hex(F.substring("bits", (F.col("place") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (texts.select("doc_id", "t", bucket, place.alias("place")).join(F.broadcast(marks), "bucket", "left")
+            .select("doc_id", "t", F.coalesce(F.getbit(byte, (F.col("place") % 8).cast("int")) == 1, F.lit(False)).alias("shared")))
 
 
 def duplicate_groups(docs: DataFrame, prefix_chars: int = 256) -> DataFrame:
@@ -46,8 +47,7 @@ def duplicate_groups(docs: DataFrame, prefix_chars: int = 256) -> DataFrame:
     Rows without an id count towards the size of their group. Rows that repeat
     an id are members of their group each. No duplicates give no rows.
     """
-    marked, marks = outlined(docs, prefix_chars)
-    survivors = marked.join(F.broadcast(marks), "mark", "left_semi")
+    survivors = outlined(docs, prefix_chars).where("shared")
     hashed = cut_lineage(survivors.select("doc_id", F.sha2("t", 256).alias("text_sha256")))
     groups = cut_lineage(hashed.groupBy("text_sha256").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
                          .where("group_size > 1"))  # stored, so that the join can split a large group
@@ -59,12 +59,11 @@ def mark_duplicates(docs: DataFrame, prefix_chars: int = 256) -> DataFrame:
 
     Exactly one row of each group of equal texts is ``kept``: one with the
     smallest id, ``keep_id``. Rows without an id are kept only if no row of their
-    group has one; ``keep_id`` is NULL then.
+    group has one; ``keep_id`` is NULL then. Further columns are ignored, and an
+    empty table gives no rows.
     """
-    marked, marks = outlined(docs, prefix_chars)
-    hashed = cut_lineage(marked.join(F.broadcast(marks.withColumn("shared", F.lit(True))), "mark", "left")
-                         .select("doc_id", F.sha2("t", 256).alias("text_sha256"), "shared",
-                                 F.monotonically_increasing_id().alias("row")))
+    hashed = cut_lineage(outlined(docs, prefix_chars).select("doc_id", F.sha2("t", 256).alias("text_sha256"), "shared",
+                                                             F.monotonically_increasing_id().alias("row")))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
     groups = cut_lineage(hashed.where("shared").groupBy("text_sha256").agg(first.alias("first"), F.count("*").alias("group_size"))
                          .where("group_size > 1"))  # stored, so that the join can split a large group

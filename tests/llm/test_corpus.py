@@ -1,6 +1,8 @@
 """Corpus operators against brute force, exact round trips and held-out labels, on small made-up rows."""
 
+import hashlib
 import os
+import re
 from collections import Counter
 
 import numpy as np
@@ -162,6 +164,22 @@ def test_classifiers_on_held_out_labels(spark):
     assert np.mean([r.lang_pred == truth[r.doc_id] for r in language.document_languages(spark, tables).collect() if r.held_out]) > 0.95
 
 
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_duplicates_equal_plain_grouping(spark, tables):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], tables)
+    if not os.path.isdir(tables):
+        pytest.skip("these tables are optional")
+    groups, normal = {}, {}
+    for r in spark.read.parquet(os.path.join(tables, "documents.parquet")).collect():
+        normal[r.doc_id] = re.sub(r"[\x20\x09-\x0D]+", " ", r.text or "")
+        groups.setdefault(normal[r.doc_id], []).append(r.doc_id)
+    expected = {(i, min(groups[t]), len(groups[t]), i == min(groups[t]), hashlib.sha256(t.encode()).hexdigest()) for i, t in normal.items()}
+    found = exact_dedup.duplicate_documents(spark, tables)
+    assert Counter(map(tuple, found.select("doc_id", "keep_id", "group_size", "kept", "text_sha256").collect())) == Counter(expected)
+    member = {r.doc_id for r in exact_dedup.duplicate_groups(spark.read.parquet(os.path.join(tables, "documents.parquet"))).collect()}
+    assert member == {i for ids in groups.values() if len(ids) > 1 for i in ids}
+
+
 def test_toxicity_learns_from_few_labels(spark):
     """A few dozen toxic texts are enough to beat the answer that no text is toxic."""
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
