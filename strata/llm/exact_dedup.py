@@ -15,9 +15,9 @@ from strata.llm.frames import whole_text
 from strata.session import cut_lineage
 from strata.sources.tables import scan_table
 
-#: Surviving groups are made known to the scan by one of so many bits. That bounds what is broadcast to 16 MB, and
+#: Surviving groups are made known to the scan by one of so many bits. That bounds what is broadcast to 4 MB, and
 #: texts are spared the full hash as long as there are fewer groups than bits.
-MARKS = 1 << 27
+MARKS = 1 << 25
 
 
 def normalised(column: str) -> Column:
