@@ -3,13 +3,14 @@
 A landing file holds one JSON object or an array of objects. Python's
 ``json`` keeps the distinction between ``1`` and ``1.0`` that the kind
 profile needs (Spark's variant parser folds ``1.0`` into an integer), so
-parsing is one Arrow-batched pandas UDF per file; everything after it
+parsing is one pandas UDF over slices of bounded length; everything after it
 (exploding records, profiling kinds, typing columns) is ordinary Spark.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
+from strata.functions.slices import bounded_slices
+
 # One parsed file: whether it is valid and, if so, its records. Each record
 # carries its JSON text and every member of every nested object as
 # (path, JSON text of the value); arrays are not entered.
@@ -70,9 +73,11 @@ def parse_document(text: str | None) -> dict:
 
 
 @pandas_udf(PARSED_FILE_TYPE)
-def _parse_documents(texts: pd.Series) -> pd.DataFrame:
-    parsed = [parse_document(t) for t in texts]
-    return pd.DataFrame({"valid": [p["valid"] for p in parsed], "records": [p["records"] for p in parsed]})
+def _parse_documents(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    for texts in batches:
+        for start, end in bounded_slices(len(t or "") for t in texts):
+            parsed = [parse_document(t) for t in texts.iloc[start:end]]
+            yield pd.DataFrame({"valid": [p["valid"] for p in parsed], "records": [p["records"] for p in parsed]})
 
 
 # Marked nondeterministic only so that Catalyst does not copy the parse

@@ -4,8 +4,12 @@ the same files."""
 import hashlib
 import json
 
+import numpy as np
+import pandas as pd
 import pytest
 
+from strata.functions.jsontext import _parse_documents, parse_document
+from strata.functions.slices import TEXT_AT_ONCE
 from strata.plans import landing, training
 
 
@@ -92,3 +96,14 @@ def test_exact_split(spark, request, which):
     again = sorted(map(tuple, training.train_validation_split(spark, base).repartition(3)
                        .select("source_ref", "split").collect()))
     assert again == got
+
+
+def test_documents_are_parsed_in_slices_of_bounded_length():
+    # Made-up documents: short ones, a missing one and one longer than a slice.
+    texts = ['{"a":%d,"pad":"%s"}' % (i, "x" * 100_000) for i in range(50)] + [None, '{"long":"%s"}' % ("y" * (3 * TEXT_AT_ONCE)), "no JSON"]
+    frames = list(_parse_documents.func(iter([pd.Series(texts), pd.Series([], dtype=object)])))
+    ends = np.cumsum([len(f) for f in frames])
+    assert ends[-1] == len(texts)
+    for start, end in zip([0, *ends], ends):
+        assert end - start <= 1 or sum(len(t or "") for t in texts[start:end]) <= TEXT_AT_ONCE
+    assert pd.concat(frames).to_dict("records") == [parse_document(t) for t in texts]
