@@ -3,8 +3,11 @@
 import re
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 
+from strata.functions.slices import TEXT_AT_ONCE
+from strata.operators import similarity
 from strata.plans import documents
 
 
@@ -98,3 +101,24 @@ def test_texts_without_personal_data_stay_as_they_are(spark, sf001):
     found = documents.scrub_personal_data(spark, sf001).collect()
     assert len(found) == len(texts) and any(r.secrets for r in found) and any(r.emails for r in found) and any(r.phones for r in found)
     assert all(r.text == texts[r.doc_id] for r in found if not r.secrets + r.emails + r.phones)
+
+
+def test_sketching_hands_over_few_texts_at_a_time():
+    # Made-up texts, a missing one and one without words among them.
+    texts = [f"{i} " + "one two three four " * 5_000 for i in range(30)] + [None, "..."]
+
+    class Docs:
+        """Runs the function on one large batch, as a task would."""
+
+        def select(self, *names):
+            return self
+
+        def mapInArrow(self, function, schema):
+            return list(function(iter([pa.RecordBatch.from_pydict({"doc_id": list(range(len(texts))), "text": texts})])))
+
+    parts = similarity.sketch_texts(Docs(), 3)
+    assert all(sum(len(texts[i] or "") for i in p["doc_id"].to_pylist()) <= TEXT_AT_ONCE for p in parts)
+    rows = [r for p in parts for r in p.to_pylist()]
+    assert [r["doc_id"] for r in rows] == list(range(len(texts)))
+    assert [r["hashes"] for r in rows] == [similarity.sequence_hashes(t or "").tolist() for t in texts]
+    assert [r["key"] is None for r in rows] == [False] * 30 + [True] * 2
