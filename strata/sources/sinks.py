@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.columns import localize_timestamp
+from strata.session import scratch_path
 
 
 def write_partitioned(df: DataFrame, path: str, keys: Sequence[str] = (), mode: str = "append") -> None:
@@ -56,9 +57,19 @@ def write_landing_json(df: DataFrame, path: str, ts_col: str, zone: str = "Austr
     return back.join(F.broadcast(days), ["year", "month", "day"], "left_semi").select(*schema.fieldNames())
 
 
+def gathered(df: DataFrame, files: int) -> DataFrame:
+    """The rows of ``df`` for ``files`` writing tasks. They are computed by all tasks and
+    stored as compressed columns first, which a single task then reads: shuffled
+    rows take several times as many bytes."""
+    if files > 1:
+        return df.repartition(files)
+    stored = scratch_path(df.sparkSession, "gathered")
+    df.write.option("compression", "zstd").parquet(stored)
+    return df.sparkSession.read.schema(df.schema).parquet(stored).coalesce(1)
+
+
 def export_compacted(df: DataFrame, path: str, files: int = 1) -> DataFrame:
-    """Copy a table to ``files`` Parquet files. ``repartition`` (not
-    ``coalesce``) keeps the upstream scan parallel; only the final write
-    runs in ``files`` tasks."""
-    df.repartition(files).write.mode("overwrite").parquet(path)
+    """Copy a table to ``files`` Parquet files. The scan stays parallel; only
+    the final write runs in ``files`` tasks."""
+    gathered(df, files).write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
